@@ -451,3 +451,84 @@ def parse_event_times(records: DataFrame) -> DataFrame:
         "event_time_text",
         parse_event_time(F.col("event_time_text")).alias("event_time"),
     )
+
+
+def hourly_reading_stats(records: DataFrame) -> DataFrame:
+    """Per topic, reading and event-time hour: n, mean, min and max.
+
+    Late messages count in the hour of their own event time; messages
+    without a valid event time are left out.
+    """
+    from sensorlake.functions.times import hour_start
+
+    msgs = messages(
+        records,
+        None,
+        event_time=parse_event_time(event_time_text(MSG)),
+        readings=numeric_fields(F.variant_get(MSG, "$.payload.data", "variant")),
+    ).filter(F.col("event_time").isNotNull())
+    long = map_to_long(
+        msgs.withColumn("hour_start", hour_start(F.col("event_time"))), ["topic", "hour_start"], "readings"
+    )
+    return long.groupBy("topic", "reading", "hour_start").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+
+
+def batch_totals(records: DataFrame, topic: str = "temperature") -> DataFrame:
+    """Per batch with a message: count and sum of its non-null readings."""
+    return (
+        messages(records, topic, batch_start=batch_col(), temperature=data_reading("temperature"))
+        .groupBy("batch_start")
+        .agg(
+            F.count("temperature").alias("batch_count"),
+            F.sum("temperature").alias("batch_sum"),
+            F.max("temperature").alias("batch_peak"),
+        )
+    )
+
+
+def running_totals(records: DataFrame, topic: str = "temperature") -> DataFrame:
+    """Running count, sum and mean of the readings after each batch (stored form)."""
+    from sensorlake.operators.stats import running_aggregate
+
+    running = running_aggregate(batch_totals(records, topic), "batch_start", sums=["batch_count", "batch_sum"])
+    count = F.coalesce(F.col("running_batch_count"), F.lit(0)).cast("bigint")
+    return running.select(
+        "batch_start",
+        "batch_count",
+        "batch_sum",
+        count.alias("running_count"),
+        F.when(count > 0, F.col("running_batch_sum")).alias("running_sum"),
+        F.when(count > 0, F.col("running_batch_sum") / count).alias("running_mean"),
+    )
+
+
+def running_max(records: DataFrame, initial: float = 0.0, topic: str = "temperature") -> DataFrame:
+    """Batch peak and running maximum, seeded with ``initial``, after each batch."""
+    from sensorlake.operators.stats import running_aggregate
+
+    running = running_aggregate(batch_totals(records, topic), "batch_start", maxes=["batch_peak"])
+    return running.select(
+        "batch_start",
+        "batch_peak",
+        F.greatest(F.col("running_batch_peak"), F.lit(initial)).alias("running_max"),
+    )
+
+
+def patient_alerts_hourly(records: DataFrame, topic: str = "patients") -> DataFrame:
+    """Per event hour: patient messages, flagged ones and distinct patients."""
+    from sensorlake.functions.times import hour_start
+
+    msgs = patients(records, topic, event_time=parse_event_time(event_time_text(MSG))).filter(
+        F.col("event_time").isNotNull()
+    )
+    flagged = vitals_out_of_range(F.col("bodytemperature"), F.col("heartrate"))
+    return msgs.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(flagged, F.lit(1))).alias("flagged"),
+        F.count_distinct("guid").alias("distinct_patients"),
+    )

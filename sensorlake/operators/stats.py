@@ -110,8 +110,14 @@ def running_aggregate(
     )
     out = with_bucket.join(offsets, "_bucket")
     for c in sums:
+        here = F.sum(c).over(inside)
+        before_here = F.col(f"_off_{c}")
         out = out.withColumn(
-            f"{prefix}{c}", F.coalesce(F.col(f"_off_{c}"), F.lit(0)) + F.sum(c).over(inside)
+            f"{prefix}{c}",
+            F.when(
+                before_here.isNotNull() | here.isNotNull(),
+                F.coalesce(before_here, F.lit(0)) + F.coalesce(here, F.lit(0)),
+            ),
         )
     for c in maxes:
         out = out.withColumn(

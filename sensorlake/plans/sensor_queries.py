@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import devices, health, readings, schema
 from sensorlake.operators.messages import rejected_records
+from sensorlake.operators.sql import DEFAULT_SQL, message_table, sql_over
 from sensorlake.sources.tables import read_table
 
 TABLE = "sensor_records"
@@ -178,3 +179,28 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 def json_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`sensorlake.operators.schema.json_scan_inferred`."""
     return schema.json_scan_inferred(spark, _records(spark, folder))
+
+
+def hourly_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.readings.hourly_reading_stats`."""
+    return readings.hourly_reading_stats(_records(spark, folder))
+
+
+def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.readings.running_totals`."""
+    return readings.running_totals(_records(spark, folder))
+
+
+def running_max(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.readings.running_max`."""
+    return readings.running_max(_records(spark, folder))
+
+
+def patient_alerts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.readings.patient_alerts_hourly`."""
+    return readings.patient_alerts_hourly(_records(spark, folder))
+
+
+def sql_over_messages(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL) -> DataFrame:
+    """Decoded messages registered as a view, queried with ``sql``, view dropped afterwards."""
+    return sql_over(message_table(_records(spark, folder)), sql)

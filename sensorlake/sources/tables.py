@@ -62,8 +62,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a stored table as a stream of files, with its declared schema."""
+    """Read a stored table as a stream of files, with its declared schema.
+
+    The table name is given as a one-option glob (``{name.parquet}``), which
+    the file source accepts whether the table is one file or a folder of
+    files; new files appearing in a folder arrive as new micro-batches.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
