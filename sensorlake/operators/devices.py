@@ -24,11 +24,12 @@ from sensorlake.operators.messages import (
 )
 from sensorlake.functions.times import batch_start as batch_of
 
-MSG = F.col("msg")
+MSG = "msg"
 
 
-def readings_object(msg: Column = MSG, topic: Column = F.col("topic")) -> Column:
+def readings_object(msg: Column | str = MSG, topic: Column | str = "topic") -> Column:
     """The object holding a message's readings: ``payload`` for health checks, else ``payload.data``."""
+    topic = F.col(topic) if isinstance(topic, str) else topic
     return F.when(topic == "health", F.variant_get(msg, "$.payload", "variant")).otherwise(
         F.variant_get(msg, "$.payload.data", "variant")
     )

@@ -9,7 +9,7 @@ from sensorlake.functions.json import field_text
 from sensorlake.functions.times import parse_event_time
 from sensorlake.operators.messages import event_time_text, messages
 
-MSG = F.col("msg")
+MSG = "msg"
 
 # Alert text of the health-check job; the event time goes between the two parts.
 ALERT_PREFIX = "Alexa Alert: The system is currently not healthy  at "

@@ -92,19 +92,20 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def device_id(msg: Column = F.col("msg"), topic: Column = F.col("topic")) -> Column:
+def device_id(msg: Column | str = "msg", topic: Column | str = "topic") -> Column:
     """Sending device: ``deviceId`` for health checks, ``guid`` for sensors."""
+    topic = F.col(topic) if isinstance(topic, str) else topic
     return F.when(topic == "health", field_text(msg, "$.deviceId")).otherwise(
         field_text(msg, "$.guid")
     )
 
 
-def event_time_text(msg: Column = F.col("msg")) -> Column:
+def event_time_text(msg: Column | str = "msg") -> Column:
     """``eventTime`` text, or ``timestamp`` for envelopes that carry that instead."""
     return F.coalesce(field_text(msg, "$.eventTime"), field_text(msg, "$.timestamp"))
 
 
-def event_time(msg: Column = F.col("msg")) -> Column:
+def event_time(msg: Column | str = "msg") -> Column:
     return parse_event_time(event_time_text(msg))
 
 

@@ -30,8 +30,8 @@ METRIC_FORMATS = {
 DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 
-def not_header(date: Column = F.col("date")) -> Column:
-    return ~F.coalesce(date == F.lit(HEADER_DATE), F.lit(False))
+def not_header(date: str = "date") -> Column:
+    return ~F.coalesce(F.col(date) == F.lit(HEADER_DATE), F.lit(False))
 
 
 def number(cell: Column) -> Column:

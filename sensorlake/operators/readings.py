@@ -31,8 +31,12 @@ from sensorlake.operators.ranking import (
 from sensorlake.operators.stats import describe, map_to_long, pair_correlations, to_long
 
 BATCH_SECONDS = 2
-MSG = F.col("msg")
-ORDER_TIES = [F.col("partition").asc(), F.col("offset").asc(), F.col("msg_index").asc()]
+MSG = "msg"
+
+
+def order_ties() -> list[Column]:
+    """Tie-breaking order of messages: partition, offset, element (all ascending)."""
+    return [F.col("partition").asc(), F.col("offset").asc(), F.col("msg_index").asc()]
 
 # Patient vital-sign ranges; readings on a bound count as normal.
 BODY_TEMPERATURE_RANGE = (97.0, 99.0)
@@ -145,7 +149,7 @@ def patient_triage(records: DataFrame, k: int = 100, topic: str = "patients") ->
     order = [
         F.col("heartrate").desc_nulls_last(),
         F.col("bodytemperature").desc_nulls_last(),
-        *ORDER_TIES,
+        *order_ties(),
     ]
     ranked = top_k_per_group(flagged, ["batch_start"], order, k)
     return ranked.select(
@@ -170,7 +174,7 @@ def climate_ranking(records: DataFrame, k: int = 100, topic: str = "climate") ->
         humidity=data_reading("humidity"),
     ).filter(F.col("temperature").isNotNull())
     ranked = top_k_per_group(
-        climate, ["batch_start"], [F.col("temperature").desc(), *ORDER_TIES], k
+        climate, ["batch_start"], [F.col("temperature").desc(), *order_ties()], k
     )
     return ranked.select(
         "batch_start",
@@ -192,7 +196,7 @@ def sort_readings(records: DataFrame, topic: str = "stations") -> DataFrame:
         humidity=data_reading("humidity"),
         pressure=data_reading("pressure"),
     ).select("partition", "offset", "msg_index", "temperature", "humidity", "pressure")
-    ranked = global_rank(stations, [F.col("temperature").desc_nulls_last(), *ORDER_TIES])
+    ranked = global_rank(stations, [F.col("temperature").desc_nulls_last(), *order_ties()])
     return ranked.select(
         "rank", "partition", "offset", "msg_index", "temperature", "humidity", "pressure"
     )
@@ -203,7 +207,7 @@ def top_readings(records: DataFrame, k: int = 3, topic: str = "temperature") ->
     valid = temperatures(records, topic).filter(
         F.col("guid").isNotNull() & F.col("temperature").isNotNull()
     )
-    ranked = top_k_per_group(valid, ["guid"], [F.col("temperature").desc(), *ORDER_TIES], k)
+    ranked = top_k_per_group(valid, ["guid"], [F.col("temperature").desc(), *order_ties()], k)
     return ranked.select(
         F.col("guid").alias("device"),
         F.col("rank").cast("int"),
