@@ -107,12 +107,16 @@ def _last_before(df: DataFrame, flag: str, out: str, block_size: int) -> DataFra
 
 
 def assign_pieces(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
-    """Pieces with ``owner``: the ``pos`` of the start of the message they belong to.
+    """Pieces of the lines with ``owner``: the ``pos`` of their message's start.
 
     ``owner`` is null for pieces before a partition's first start and for
     pieces after a closing ``]`` line that are not yet in a new message.
     """
-    p = pieces(lines)
+    return assign_owners(pieces(lines), block_size)
+
+
+def assign_owners(p: DataFrame, block_size: int = 100_000) -> DataFrame:
+    """Add ``owner`` to pieces made by :func:`pieces` (see :func:`assign_pieces`)."""
     p = _last_before(p, "is_start", "_start", block_size)
     p = _last_before(p, "is_end", "_end", block_size)
     closed = F.col("_end").isNotNull() & (F.col("_end") >= F.col("_start")) & (

@@ -8,11 +8,16 @@ to the batch's lines plus the unfinished tail left by the previous batch:
   next message's start has arrived right after it with no offset missing
   in between; closed messages are emitted (when they parse) and their
   lines are consumed;
-* lines of unclosed messages form the new tail, at most ``max_tail_lines``
+* pieces of unclosed messages form the new tail, at most ``max_tail_pieces``
   per (topic, partition) (the newest are kept, so a message longer than
   that cannot be recovered);
-* lines that can never join a message (before the first start, after a
-  closing bracket) are dropped once a later message has closed.
+* pieces that belong to no message (before the first start, after a
+  closing bracket) are dropped once a later message has closed further
+  than a reorder slack ahead of them.
+
+Each Kafka partition delivers its records in offset order, which is what
+the closing rule relies on; records of a partition arriving far out of
+order (beyond the slack) cannot all be recovered.
 
 Output and tail are written under folders named after the batch id and
 overwritten on replay, so a restarted query neither loses nor repeats a
@@ -26,33 +31,54 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from sensorlake.operators.messages import RECORD_KEY, distinct_records
+from sensorlake.operators.messages import RECORD_KEY
 from sensorlake.operators.reassembly import (
     PARTITION_KEY,
     _assemble,
     _distinct_lines,
     _is_whole,
-    assign_pieces,
-    reassemble,
+    assign_owners,
+    pieces,
 )
-from sensorlake.sources.tables import RECORD_SCHEMA
 from sensorlake.streaming.sinks import BATCH_COLUMN, batch_folder
 
 OUTPUT_COLUMNS = [
     "topic", "partition", "first_offset", "msg_index", "last_offset", "lines", "message", "first_time"
 ]
 LINE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+PIECE_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("piece", StringType()),
+        StructField("pos", LongType()),
+        StructField("is_start", BooleanType()),
+        StructField("is_end", BooleanType()),
+        StructField("is_array_line", BooleanType()),
+    ]
+)
+PIECE_COLUMNS = PIECE_SCHEMA.fieldNames()
 
 
 def previous_tail(spark: SparkSession, tail_root: str, batch_id: int) -> DataFrame | None:
-    """The tail written by the latest batch before ``batch_id``, if any.
+    """The unfinished pieces written by the latest batch before ``batch_id``, if any.
 
     The newest earlier batch id is found with an aggregate over the
     ``batch_id`` folder names, which Spark answers from the file listing.
     """
-    schema = StructType([*RECORD_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
+    schema = StructType([*PIECE_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
     try:
         tails = spark.read.schema(schema).parquet(tail_root)
         newest = tails.filter(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
@@ -63,9 +89,26 @@ def previous_tail(spark: SparkSession, tail_root: str, batch_id: int) -> DataFra
     return tails.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
-def split_closed(lines: DataFrame, max_tail_lines: int) -> tuple[DataFrame, DataFrame]:
-    """Closed, whole messages of ``lines`` and the lines left for the next batch."""
-    assigned = assign_pieces(_distinct_lines(lines))
+def batch_pieces(lines: DataFrame, tail: DataFrame | None) -> DataFrame:
+    """Pieces of a batch's lines plus the pieces carried over, each piece once."""
+    fresh = pieces(_distinct_lines(lines)).select(*PIECE_COLUMNS)
+    if tail is not None:
+        fresh = fresh.unionByName(tail.select(*PIECE_COLUMNS))
+    return fresh.dropDuplicates(["topic", "partition", "pos"])
+
+
+def split_closed(
+    all_pieces: DataFrame, max_tail_pieces: int, reorder_slack: int = 1_000
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Closed whole messages, closed messages that do not parse, and the pieces left over.
+
+    Pieces are carried rather than lines: once one half of a split ``},{``
+    line is consumed, only the other half travels on. A piece that belongs to
+    no message yet is kept while it lies within ``reorder_slack`` offsets of
+    the newest closed message, so a start arriving slightly out of order can
+    still claim it.
+    """
+    assigned = assign_owners(all_pieces)
     from_arrays, from_lines = _assemble(assigned)
 
     per_message = assigned.filter(F.col("owner").isNotNull() & ~F.col("is_array_line")).groupBy(
@@ -99,52 +142,44 @@ def split_closed(lines: DataFrame, max_tail_lines: int) -> tuple[DataFrame, Data
     )
     done = closed_owners.unionByName(array_owners)
 
-    emitted = (
-        from_arrays.unionByName(from_lines)
-        .join(done.select(*PARTITION_KEY, "owner"), [*PARTITION_KEY, "owner"], "left_semi")
-        .filter(_is_whole(F.col("message")))
-        .select(*OUTPUT_COLUMNS)
+    closed = from_arrays.unionByName(from_lines).join(
+        done.select(*PARTITION_KEY, "owner"), [*PARTITION_KEY, "owner"], "left_semi"
     )
+    emitted = closed.filter(_is_whole(F.col("message"))).select(*OUTPUT_COLUMNS)
+    broken = closed.filter(~_is_whole(F.col("message"))).select(*OUTPUT_COLUMNS)
 
-    consumed_pieces = assigned.join(done.select(*PARTITION_KEY, "owner"), [*PARTITION_KEY, "owner"], "left_semi")
     closed_upto = done.groupBy(*PARTITION_KEY).agg(F.max("_last").alias("_closed_upto"))
-    pieces_left = (
-        assigned.join(consumed_pieces.select(*RECORD_KEY, "pos"), [*RECORD_KEY, "pos"], "left_anti")
+    left = (
+        assigned.join(done.select(*PARTITION_KEY, "owner"), [*PARTITION_KEY, "owner"], "left_anti")
         .join(closed_upto, PARTITION_KEY, "left")
         .filter(
             F.col("owner").isNotNull()
             | F.col("_closed_upto").isNull()
-            | (F.col("offset") > F.col("_closed_upto"))
+            | (F.col("offset") > F.col("_closed_upto") - F.lit(reorder_slack))
         )
     )
-    keep = pieces_left.select(*RECORD_KEY).distinct()
-    newest = Window.partitionBy(*PARTITION_KEY).orderBy(F.col("offset").desc())
+    newest = Window.partitionBy(*PARTITION_KEY).orderBy(F.col("pos").desc())
     tail = (
-        distinct_records(lines.select(*LINE_COLUMNS))
-        .join(keep, RECORD_KEY, "left_semi")
-        .withColumn("_age", F.row_number().over(newest))
-        .filter(F.col("_age") <= max_tail_lines)
-        .drop("_age")
+        left.withColumn("_age", F.row_number().over(newest))
+        .filter(F.col("_age") <= max_tail_pieces)
+        .select(*PIECE_COLUMNS)
     )
-    return emitted, tail
+    return emitted, tail, broken
 
 
-def reassembly_writer(output: str, tail_root: str, max_tail_lines: int = 10_000) -> Callable[[DataFrame, int], None]:
+def reassembly_writer(output: str, tail_root: str, max_tail_pieces: int = 10_000) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function emitting closed messages and carrying the tail forward."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.select(*LINE_COLUMNS)
-        prev = previous_tail(spark, tail_root, batch_id)
-        if prev is not None:
-            lines = lines.unionByName(prev.select(*LINE_COLUMNS))
-        lines = lines.persist()
+        all_pieces = batch_pieces(batch.select(*LINE_COLUMNS), previous_tail(spark, tail_root, batch_id))
+        all_pieces = all_pieces.persist()
         try:
-            emitted, tail = split_closed(lines, max_tail_lines)
+            emitted, tail, _ = split_closed(all_pieces, max_tail_pieces)
             emitted.write.mode("overwrite").parquet(batch_folder(output, batch_id))
             tail.write.mode("overwrite").parquet(batch_folder(tail_root, batch_id))
         finally:
-            lines.unpersist()
+            all_pieces.unpersist()
 
     return process
 
@@ -158,10 +193,10 @@ def flush_tail(spark: SparkSession, tail_root: str) -> DataFrame:
     """Messages left in the last tail once the input has ended, by the stored-table rule."""
     last = previous_tail(spark, tail_root, 1 << 62)
     if last is None:
-        return spark.createDataFrame([], _output_schema(spark))
-    return reassemble(last).select(*OUTPUT_COLUMNS)
-
-
-def _output_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], RECORD_SCHEMA)
-    return reassemble(empty).select(*OUTPUT_COLUMNS).schema
+        last = spark.createDataFrame([], PIECE_SCHEMA)
+    from_arrays, from_lines = _assemble(assign_owners(last))
+    return (
+        from_arrays.unionByName(from_lines)
+        .filter(_is_whole(F.col("message")))
+        .select(*OUTPUT_COLUMNS)
+    )
