@@ -23,40 +23,20 @@ def record_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _blank_strings(text: Column) -> Column:
-    return F.regexp_replace(text, STRING_LITERAL, '""')
-
-
 def single_value_shape(text: Column) -> Column:
     """'object' or 'array' when ``text`` holds exactly one JSON object or array.
 
     ``try_parse_json`` accepts trailing content (``[..][..]`` parses as its
-    first array), so the bracket structure is checked too: with string
-    literals blanked out, the nesting depth may return to zero only once,
-    at the last character. Whether the text is valid JSON at all is left to
-    the parser.
+    first array), so the text is also wrapped as ``[text,0]`` and counted
+    with ``json_array_length``: exactly one value gives 2, while a second
+    value, a stray bracket or trailing junk gives another count or null.
+    Both steps are single streaming passes in the JVM.
     """
-    blanked = _blank_strings(text)
-    brackets = F.regexp_replace(blanked, r"[^\[\]{}]", "")
-    closes_once = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")),
-        lambda acc, ch: F.struct(
-            (acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("depth"),
-            (
-                acc["zeros"]
-                + F.when(
-                    acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1
-                ).otherwise(0)
-            ).alias("zeros"),
-        ),
-        lambda acc: acc["zeros"],
-    )
-    first = F.regexp_extract(blanked, r"^" + JSON_SPACE + r"*([\[{])", 1)
-    ends_closed = blanked.rlike(r"[}\]]" + JSON_SPACE + r"*$")
-    return (
-        F.when((closes_once == 1) & ends_closed & (first == "{"), F.lit("object"))
-        .when((closes_once == 1) & ends_closed & (first == "["), F.lit("array"))
+    count = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    first = F.regexp_extract(text, r"^" + JSON_SPACE + r"*([\[{])", 1)
+    single = F.coalesce(count == 2, F.lit(False))
+    return F.when(single & (first == "{"), F.lit("object")).when(
+        single & (first == "["), F.lit("array")
     )
 
 

@@ -15,26 +15,12 @@ EVENT_TIME_PATTERN = (
 def parse_event_time(text: Column) -> Column:
     """Timestamp of event-time text, read as UTC whatever the session zone.
 
-    Invalid text, including hour 24 and impossible dates, gives null.
+    The text must match the pattern exactly; it is then cast with an
+    explicit 'Z', so zoneless text is UTC. Invalid fields (hour 24, second
+    60, 30 February) make the cast, and so the result, null.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, EVENT_TIME_PATTERN, i)
-
-    seconds = F.concat(part(6), F.coalesce(F.nullif(part(7), F.lit("")), F.lit(""))).cast(
-        "decimal(8,6)"
-    )
-    made = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    valid = text.rlike(EVENT_TIME_PATTERN) & (part(5).cast("int") < 60) & (part(6).cast("int") < 60)
-    return F.when(valid, made)
+    as_utc = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), as_utc.try_cast("timestamp"))
 
 
 def interval_start(ts: Column, seconds: int) -> Column:

@@ -17,7 +17,8 @@ Each piece is assigned to the last start before it. The "last start before"
 is a running maximum in offset order, computed in two levels so that a busy
 partition is never processed by one task: running maxima inside blocks of
 ``block_size`` offsets, plus the last start of all earlier blocks, taken from
-one summary row per block.
+one summary row per block. Copies are removed and rows are clustered by
+block in a single shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.json import STRING_LITERAL, single_value_shape
 from sensorlake.functions.text import WHITE_SPACE
-from sensorlake.operators.messages import RECORD_KEY, distinct_records
+from sensorlake.operators.messages import RECORD_KEY
 
 PARTITION_KEY = ["topic", "partition"]
 LEAD_SPACE = f"^{WHITE_SPACE}*"
@@ -39,19 +40,22 @@ def _compact(text: Column) -> Column:
 
 
 def _one_line_array(line: Column) -> Column:
-    """True for a line that alone is one JSON array."""
+    """True for a line that alone is one JSON array.
+
+    Only lines beginning with '[' are parsed, so ordinary lines cost one
+    prefix test.
+    """
+    trimmed = F.regexp_replace(line, LEAD_SPACE, "")
     compact = _compact(line)
-    return F.coalesce(
-        F.try_parse_json(compact).isNotNull() & (single_value_shape(compact) == "array"),
-        F.lit(False),
-    )
+    parsed = F.try_parse_json(compact).isNotNull() & (single_value_shape(compact) == "array")
+    return F.coalesce(F.when(F.startswith(trimmed, F.lit("[")), parsed), F.lit(False))
 
 
 def pieces(lines: DataFrame) -> DataFrame:
     """Split lines into ordered pieces with start and end flags.
 
     ``pos`` orders pieces: offset * 2 plus the piece number, as a line
-    beginning ``},{`` yields two pieces.
+    beginning ``},{`` yields two pieces. Narrow: no shuffle.
     """
     trimmed = F.regexp_replace(F.col("line"), LEAD_SPACE, "")
     split = F.when(
@@ -78,32 +82,41 @@ def pieces(lines: DataFrame) -> DataFrame:
     )
 
 
-def _last_before(df: DataFrame, flag: str, out: str, block_size: int) -> DataFrame:
-    """Add ``out``: the largest ``pos`` at or before each row where ``flag`` holds."""
-    block = F.floor(F.col("offset") / F.lit(block_size))
-    df = df.withColumn("_block", block)
-    marked = F.when(F.col(flag), F.col("pos"))
-    inside = Window.partitionBy(*PARTITION_KEY, "_block").orderBy("pos").rowsBetween(
-        Window.unboundedPreceding, 0
+def _block(block_size: int) -> Column:
+    return F.floor(F.col("offset") / F.lit(block_size))
+
+
+def _last_flags(df: DataFrame, flags: dict[str, str], block_size: int) -> DataFrame:
+    """For each ``out: flag``, add ``out``: the largest ``pos`` at or before the row where ``flag`` holds.
+
+    Rows are clustered by (topic, partition, offset block). Within a block a
+    running ``max`` over one window gives the answer; the block's overall
+    maximum (same window partition, no further shuffle) is carried to later
+    blocks by a window over one row per block.
+    """
+    df = df.withColumn("_block", _block(block_size))
+    block = Window.partitionBy(*PARTITION_KEY, "_block")
+    running = block.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    for out, flag in flags.items():
+        marked = F.when(F.col(flag), F.col("pos"))
+        df = df.withColumn(f"_here_{out}", F.max(marked).over(running)).withColumn(
+            f"_block_{out}", F.max(marked).over(block)
+        )
+    summary = df.groupBy(*PARTITION_KEY, "_block").agg(
+        *[F.max(f"_block_{out}").alias(f"_block_{out}") for out in flags]
+    )
+    before = (
+        Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    summary = df.groupBy(*PARTITION_KEY, "_block").agg(F.max(marked).alias("_block_last"))
     earlier = summary.select(
         *PARTITION_KEY,
         "_block",
-        F.max("_block_last")
-        .over(
-            Window.partitionBy(*PARTITION_KEY)
-            .orderBy("_block")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        .alias("_earlier"),
-    )
-    return (
-        df.withColumn("_here", F.max(marked).over(inside))
-        .join(earlier, [*PARTITION_KEY, "_block"])
-        .withColumn(out, F.coalesce(F.col("_here"), F.col("_earlier")))
-        .drop("_block", "_here", "_earlier")
+        *[F.max(f"_block_{out}").over(before).alias(f"_earlier_{out}") for out in flags],
     )
+    out_df = df.drop(*[f"_block_{out}" for out in flags]).join(earlier, [*PARTITION_KEY, "_block"])
+    for out in flags:
+        out_df = out_df.withColumn(out, F.coalesce(F.col(f"_here_{out}"), F.col(f"_earlier_{out}")))
+    return out_df.drop("_block", *[f"_here_{o}" for o in flags], *[f"_earlier_{o}" for o in flags])
 
 
 def assign_pieces(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
@@ -117,8 +130,7 @@ def assign_pieces(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
 
 def assign_owners(p: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Add ``owner`` to pieces made by :func:`pieces` (see :func:`assign_pieces`)."""
-    p = _last_before(p, "is_start", "_start", block_size)
-    p = _last_before(p, "is_end", "_end", block_size)
+    p = _last_flags(p, {"_start": "is_start", "_end": "is_end"}, block_size)
     closed = F.col("_end").isNotNull() & (F.col("_end") >= F.col("_start")) & (
         F.col("_end") < F.col("pos")
     )
@@ -132,9 +144,19 @@ def _message_text(pieces_text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(compact, r"^\[", ""), r"[,\]]+$", "")
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    return distinct_records(lines.select(*RECORD_KEY, "timestamp", "value")).select(
-        *RECORD_KEY, "timestamp", F.col("value").cast("string").alias("line")
+def _distinct_lines(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
+    """Each stored line once, clustered by (topic, partition, offset block).
+
+    The clustering is the one the ordering windows need, and removing
+    copies by a key that includes the block reuses it, so deduplication and
+    ordering share one shuffle.
+    """
+    return (
+        lines.select(*RECORD_KEY, "timestamp", "value")
+        .withColumn("_block", _block(block_size))
+        .repartition(*PARTITION_KEY, "_block")
+        .dropDuplicates([*PARTITION_KEY, "_block", "offset"])
+        .select(*RECORD_KEY, "timestamp", F.col("value").cast("string").alias("line"))
     )
 
 
@@ -202,7 +224,7 @@ def reassemble(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
     Each message's pieces are gathered by one ``collect_list`` per message,
     which holds the few lines of one document element.
     """
-    assigned = assign_pieces(_distinct_lines(lines), block_size)
+    assigned = assign_pieces(_distinct_lines(lines, block_size), block_size)
     from_arrays, from_lines = _assemble(assigned)
     return (
         from_arrays.unionByName(from_lines)
@@ -218,7 +240,7 @@ def unassembled_fragments(lines: DataFrame, block_size: int = 100_000) -> DataFr
     bracket, and the lines of messages that do not parse (cut off at the end
     of a partition, truncated or otherwise broken).
     """
-    assigned = assign_pieces(_distinct_lines(lines), block_size)
+    assigned = assign_pieces(_distinct_lines(lines, block_size), block_size)
     from_arrays, from_lines = _assemble(assigned)
     counted_owners = (
         from_arrays.unionByName(from_lines)

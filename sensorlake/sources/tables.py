@@ -55,8 +55,21 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table of a folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one stored table of a folder, spread over the cluster's cores if it is small."""
+    return spread_small_scan(spark.read.parquet(table_path(folder, name)))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which would then parse every JSON record alone. Large inputs already
+    arrive in many splits and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def stream_table(
