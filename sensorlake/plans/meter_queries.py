@@ -42,3 +42,8 @@ def meter_row_quality(spark: SparkSession, folder: str) -> DataFrame:
 def meter_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`sensorlake.operators.meter.meter_daily_load`."""
     return meter.meter_daily_load(_rows(spark, folder))
+
+
+def invalid_meter_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.meter.invalid_meter_rows`."""
+    return meter.invalid_meter_rows(_rows(spark, folder))
