@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from sensorlake.functions.json import (
     field_text,
@@ -83,8 +84,27 @@ def explode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _groupable(dtype) -> bool:
+    if isinstance(dtype, (MapType, VariantType)):
+        return False
+    if isinstance(dtype, StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, ArrayType):
+        return _groupable(dtype.elementType)
+    return True
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Count each stored record once: drop copies by topic, partition, offset and element."""
+    """Count each stored record once: drop copies by topic, partition, offset and element.
+
+    Copies of a record are verbatim, so rows equal in the key are equal in
+    every extracted column. Grouping on all columns then removes them with a
+    hash aggregate; keeping the first of each key instead would need a sort
+    on both sides of the shuffle for text columns. Columns that cannot be
+    grouped on (maps) fall back to ``dropDuplicates`` on the key.
+    """
+    if all(_groupable(f.dataType) for f in messages.schema.fields):
+        return messages.distinct()
     return messages.dropDuplicates(MESSAGE_KEY)
 
 

@@ -62,8 +62,10 @@ def pieces(lines: DataFrame) -> DataFrame:
         F.startswith(trimmed, F.lit("},{")),
         F.array(F.lit("},"), F.substring(trimmed, 3, 1 << 30)),
     ).otherwise(F.array(F.col("line")))
+    carried = ["_block"] if "_block" in lines.columns else []
     exploded = lines.withColumn("_array_line", _one_line_array(F.col("line"))).select(
         *RECORD_KEY,
+        *carried,
         "timestamp",
         "_array_line",
         F.posexplode(split).alias("_piece_no", "piece"),
@@ -73,6 +75,7 @@ def pieces(lines: DataFrame) -> DataFrame:
     ends = head.rlike(r"^[\s},]*\][\s,]*$")
     return exploded.select(
         *RECORD_KEY,
+        *carried,
         "timestamp",
         "piece",
         (F.col("offset") * 2 + F.col("_piece_no")).alias("pos"),
@@ -94,7 +97,8 @@ def _last_flags(df: DataFrame, flags: dict[str, str], block_size: int) -> DataFr
     maximum (same window partition, no further shuffle) is carried to later
     blocks by a window over one row per block.
     """
-    df = df.withColumn("_block", _block(block_size))
+    if "_block" not in df.columns:
+        df = df.withColumn("_block", _block(block_size))
     block = Window.partitionBy(*PARTITION_KEY, "_block")
     running = block.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     for out, flag in flags.items():
@@ -148,15 +152,16 @@ def _distinct_lines(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Each stored line once, clustered by (topic, partition, offset block).
 
     The clustering is the one the ordering windows need, and removing
-    copies by a key that includes the block reuses it, so deduplication and
-    ordering share one shuffle.
+    copies (verbatim rows, so a hash ``distinct``) over columns that include
+    the block reuses it, so deduplication and ordering share one shuffle. The ``_block`` column travels with the
+    pieces so that the windows see the same clustering column.
     """
     return (
         lines.select(*RECORD_KEY, "timestamp", "value")
         .withColumn("_block", _block(block_size))
         .repartition(*PARTITION_KEY, "_block")
-        .dropDuplicates([*PARTITION_KEY, "_block", "offset"])
-        .select(*RECORD_KEY, "timestamp", F.col("value").cast("string").alias("line"))
+        .distinct()
+        .select(*RECORD_KEY, "_block", "timestamp", F.col("value").cast("string").alias("line"))
     )
 
 

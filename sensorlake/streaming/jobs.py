@@ -23,6 +23,7 @@ from sensorlake.operators import readings as reading_ops
 from sensorlake.operators.devices import ingest_rows
 from sensorlake.operators.lines import meter_report
 from sensorlake.operators.messages import RECORD_KEY, parsed_records, rejected_records
+from sensorlake.operators.reassembly import assign_owners
 from sensorlake.operators.stats import describe, pair_correlations, to_long
 from sensorlake.operators.temperature_monitor import batch_readings
 from sensorlake.functions.times import utc_date
@@ -181,7 +182,7 @@ def temperature_monitor_job(records: DataFrame, checkpoint: str, output: str, to
         spark = batch.sparkSession
         lines = batch.filter(F.col("topic") == topic).select(
             "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-        all_pieces = batch_pieces(lines, previous_tail(spark, tails, batch_id)).persist()
+        all_pieces = assign_owners(batch_pieces(lines, previous_tail(spark, tails, batch_id))).persist()
         try:
             emitted, tail, broken = split_closed(all_pieces, max_tail_lines)
             emitted = emitted.persist()

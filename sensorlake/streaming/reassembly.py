@@ -45,6 +45,7 @@ from sensorlake.operators.messages import RECORD_KEY
 from sensorlake.operators.reassembly import (
     PARTITION_KEY,
     _assemble,
+    _block,
     _distinct_lines,
     _is_whole,
     assign_owners,
@@ -89,16 +90,25 @@ def previous_tail(spark: SparkSession, tail_root: str, batch_id: int) -> DataFra
     return tails.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
-def batch_pieces(lines: DataFrame, tail: DataFrame | None) -> DataFrame:
-    """Pieces of a batch's lines plus the pieces carried over, each piece once."""
-    fresh = pieces(_distinct_lines(lines)).select(*PIECE_COLUMNS)
-    if tail is not None:
-        fresh = fresh.unionByName(tail.select(*PIECE_COLUMNS))
-    return fresh.dropDuplicates(["topic", "partition", "pos"])
+def batch_pieces(lines: DataFrame, tail: DataFrame | None, block_size: int = 100_000) -> DataFrame:
+    """Pieces of a batch's lines plus the pieces carried over, each piece once.
+
+    Both are clustered by (topic, partition, offset block), the clustering
+    the ordering windows use, so removing repeats costs no extra shuffle.
+    """
+    fresh = pieces(_distinct_lines(lines, block_size)).select("_block", *PIECE_COLUMNS)
+    if tail is None:
+        return fresh
+    carried = tail.select(*PIECE_COLUMNS).withColumn("_block", _block(block_size))
+    return (
+        fresh.unionByName(carried)
+        .repartition(*PARTITION_KEY, "_block")
+        .dropDuplicates([*PARTITION_KEY, "_block", "pos"])
+    )
 
 
 def split_closed(
-    all_pieces: DataFrame, max_tail_pieces: int, reorder_slack: int = 1_000
+    assigned: DataFrame, max_tail_pieces: int, reorder_slack: int = 1_000
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Closed whole messages, closed messages that do not parse, and the pieces left over.
 
@@ -106,9 +116,9 @@ def split_closed(
     line is consumed, only the other half travels on. A piece that belongs to
     no message yet is kept while it lies within ``reorder_slack`` offsets of
     the newest closed message, so a start arriving slightly out of order can
-    still claim it.
+    still claim it. ``assigned`` are pieces with owners (:func:`assign_owners`);
+    callers persist it, as every output reads it.
     """
-    assigned = assign_owners(all_pieces)
     from_arrays, from_lines = _assemble(assigned)
 
     per_message = assigned.filter(F.col("owner").isNotNull() & ~F.col("is_array_line")).groupBy(
@@ -173,13 +183,13 @@ def reassembly_writer(output: str, tail_root: str, max_tail_pieces: int = 10_000
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         all_pieces = batch_pieces(batch.select(*LINE_COLUMNS), previous_tail(spark, tail_root, batch_id))
-        all_pieces = all_pieces.persist()
+        assigned = assign_owners(all_pieces).persist()
         try:
-            emitted, tail, _ = split_closed(all_pieces, max_tail_pieces)
+            emitted, tail, _ = split_closed(assigned, max_tail_pieces)
             emitted.write.mode("overwrite").parquet(batch_folder(output, batch_id))
             tail.write.mode("overwrite").parquet(batch_folder(tail_root, batch_id))
         finally:
-            all_pieces.unpersist()
+            assigned.unpersist()
 
     return process
 
