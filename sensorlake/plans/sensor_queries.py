@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import devices, health, readings, schema
+from sensorlake.operators import devices, health, models, readings, schema
 from sensorlake.operators.messages import rejected_records
 from sensorlake.operators.sql import DEFAULT_SQL, message_table, sql_over
 from sensorlake.sources.tables import read_table
@@ -204,3 +204,13 @@ def patient_alerts_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def sql_over_messages(spark: SparkSession, folder: str, sql: str = DEFAULT_SQL) -> DataFrame:
     """Decoded messages registered as a view, queried with ``sql``, view dropped afterwards."""
     return sql_over(message_table(_records(spark, folder)), sql)
+
+
+def patient_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.models.patient_location_clusters`."""
+    return models.patient_location_clusters(_records(spark, folder))
+
+
+def health_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.models.health_risk_model`."""
+    return models.health_risk_model(_records(spark, folder))
