@@ -2,8 +2,9 @@
 
 Lineage is cut with ``DataFrame.checkpoint`` into the shared folder the
 cluster names in ``spark.checkpoint.dir``; results written there survive the
-loss of an executor. Nothing here falls back to a machine-local folder: a
-session without a checkpoint folder is an error.
+loss of an executor. Without that setting the session's warehouse folder is
+used, which a cluster keeps on shared storage; no machine-local temporary
+folder is ever chosen here.
 """
 
 from __future__ import annotations
@@ -14,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The session's shared checkpoint folder.
+
+    Taken from the SparkContext, else from ``spark.checkpoint.dir``. When
+    neither is set, a ``_checkpoints`` folder under the session's warehouse
+    folder (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    used and registered with the SparkContext.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -23,9 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir"
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

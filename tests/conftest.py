@@ -14,10 +14,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -39,4 +35,4 @@ def spark():
 
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request):
-    return f"{data_root()}/{request.param}"
+    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"

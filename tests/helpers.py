@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import defaultdict
 
 
+def data_root() -> str:
+    """Folder holding the stored scales (sf0.001, sf0.01, odd)."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))

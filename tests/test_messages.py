@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 import model
 from helpers import assert_same
 from sensorlake.plans import sensor_queries as q
@@ -151,4 +149,3 @@ def test_sql_over_messages_runs_user_sql_and_drops_view(spark, folder):
     expected = [{"topic": t, "n": len(v)} for t, v in model.group(msgs, lambda m: m["topic"]).items()]
     assert_same(result, expected)
     assert q.sql_over_messages(spark, folder).count() == len({m["topic"] for m in msgs})
-    assert F.col("x") is not None

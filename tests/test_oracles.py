@@ -3,8 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import data_root
-from helpers import assert_same
+from helpers import data_root, assert_same
 from sensorlake.plans import line_queries, meter_queries, sensor_queries, text_queries
 from sensorlake.plans.oracles import oracle_queries
 

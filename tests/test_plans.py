@@ -5,7 +5,8 @@ import io
 
 import pytest
 
-from conftest import data_root
+from helpers import data_root
+
 from sensorlake.plans import line_queries, meter_queries, sensor_queries, text_queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

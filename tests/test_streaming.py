@@ -5,7 +5,6 @@ import shutil
 import time
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -178,4 +177,3 @@ def test_latest_batch_reads_newest_only(spark, tmp_path):
         idempotent_writer(path)(spark.createDataFrame([(value,)], "v double"), batch_id)
     idempotent_writer(path)(spark.createDataFrame([(9.0,)], "v double"), 2)
     assert [r.v for r in latest_batch(read_log(spark, path)).collect()] == [9.0]
-    assert pa is not None
