@@ -104,13 +104,14 @@ def approx_distinct_devices(records: DataFrame, lg_config_k: int = 14) -> DataFr
     )
 
 
-def device_silence_gaps(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def device_silence_gaps(records: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per device, the longest silence between consecutive distinct event times.
 
-    Event times are cut into buckets (an hour by default). Gaps inside a
-    bucket come from ``lag`` over that bucket; the gap across buckets is the
-    distance from a bucket's first time to the previous non-empty bucket's
-    last time, from one summary row per device and bucket.
+    Event times are cut into buckets (a minute by default, so a bucket stays
+    small however much one device sends). Gaps inside a bucket come from
+    ``lag`` over that bucket; the gap across buckets is the distance from a
+    bucket's first time to the previous non-empty bucket's last time, from
+    one summary row per device and bucket.
     """
     msgs = device_messages(records, event_time=event_time(MSG)).filter(
         F.col("device_id").isNotNull()

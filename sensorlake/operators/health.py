@@ -71,16 +71,17 @@ def unhealthy_devices(records: DataFrame, topic: str = "health") -> DataFrame:
     )
 
 
-def health_transitions(records: DataFrame, topic: str = "health", bucket_seconds: int = 86_400) -> DataFrame:
+def health_transitions(records: DataFrame, topic: str = "health", bucket_seconds: int = 60) -> DataFrame:
     """Each change of a device's reported status, in event-time order.
 
     A device's checks are ordered by event time (invalid times first), then
     broker time, partition, offset and element. To keep a busy device from
-    landing in one task, the order is cut into event-time buckets (a day by
-    default): changes inside a bucket come from ``lag`` over that bucket
-    only, and the first check of a bucket is compared with the last check of
-    the device's previous non-empty bucket, found from one summary row per
-    device and bucket.
+    landing in one task, the order is cut into event-time buckets (a minute
+    by default, so a bucket stays small however much one device sends):
+    changes inside a bucket come from ``lag`` over that bucket only, and the
+    first check of a bucket is compared with the last check of the device's
+    previous non-empty bucket, found from one summary row per device and
+    bucket. Those summary rows grow with the time span, not the data.
     """
     checks = (
         health_checks(records, topic)
