@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.json import field_text, numeric_fields, reading
 from sensorlake.functions.times import batch_start as batch_of
-from sensorlake.functions.times import parse_event_time
+from sensorlake.functions.times import hour_start, parse_event_time
 from sensorlake.operators.messages import (
     MESSAGE_KEY,
     event_time_text,
@@ -28,7 +28,13 @@ from sensorlake.operators.ranking import (
     positions_within_groups,
     top_k_per_group,
 )
-from sensorlake.operators.stats import describe, map_to_long, pair_correlations, to_long
+from sensorlake.operators.stats import (
+    describe,
+    map_to_long,
+    pair_correlations,
+    running_aggregate,
+    to_long,
+)
 
 BATCH_SECONDS = 2
 MSG = "msg"
@@ -463,8 +469,6 @@ def hourly_reading_stats(records: DataFrame) -> DataFrame:
     Late messages count in the hour of their own event time; messages
     without a valid event time are left out.
     """
-    from sensorlake.functions.times import hour_start
-
     msgs = messages(
         records,
         None,
@@ -497,8 +501,6 @@ def batch_totals(records: DataFrame, topic: str = "temperature") -> DataFrame:
 
 def running_totals(records: DataFrame, topic: str = "temperature") -> DataFrame:
     """Running count, sum and mean of the readings after each batch (stored form)."""
-    from sensorlake.operators.stats import running_aggregate
-
     running = running_aggregate(batch_totals(records, topic), "batch_start", sums=["batch_count", "batch_sum"])
     count = F.coalesce(F.col("running_batch_count"), F.lit(0)).cast("bigint")
     return running.select(
@@ -513,8 +515,6 @@ def running_totals(records: DataFrame, topic: str = "temperature") -> DataFrame:
 
 def running_max(records: DataFrame, initial: float = 0.0, topic: str = "temperature") -> DataFrame:
     """Batch peak and running maximum, seeded with ``initial``, after each batch."""
-    from sensorlake.operators.stats import running_aggregate
-
     running = running_aggregate(batch_totals(records, topic), "batch_start", maxes=["batch_peak"])
     return running.select(
         "batch_start",
@@ -525,8 +525,6 @@ def running_max(records: DataFrame, initial: float = 0.0, topic: str = "temperat
 
 def patient_alerts_hourly(records: DataFrame, topic: str = "patients") -> DataFrame:
     """Per event hour: patient messages, flagged ones and distinct patients."""
-    from sensorlake.functions.times import hour_start
-
     msgs = patients(records, topic, event_time=parse_event_time(event_time_text(MSG))).filter(
         F.col("event_time").isNotNull()
     )
