@@ -256,6 +256,27 @@ def dedupe_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """The records themselves, each distinct content once, as first delivered.
+
+    Keeps the whole record (key, value, topic, partition, offset, timestamp)
+    of the first delivery of every (topic, key, value).
+    """
+    distinct = distinct_records(records.select(*RECORD_KEY, "key", "value", "timestamp"))
+    first = F.min(F.struct("timestamp", "partition", "offset"))
+    firsts = distinct.groupBy("topic", "key", "value").agg(first.alias("f"))
+    return firsts.select(
+        "key", "value", "topic",
+        F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
+        F.col("f.timestamp").alias("timestamp"),
+    )
+
+
+def write_deduplicated_records(records: DataFrame, path: str) -> None:
+    """Write the first delivery of every distinct record as a Parquet table partitioned by topic."""
+    first_deliveries(records).write.mode("overwrite").partitionBy("topic").parquet(path)
+
+
 def record_text(records: DataFrame) -> DataFrame:
     """Every stored row with its value as UTF-8 text, unchanged."""
     return records.select("topic", "partition", "offset", F.col("value").cast("string").alias("text"))

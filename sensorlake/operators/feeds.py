@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators.meter import invalid_meter_rows, meter_feed_messages
+
 FEED_SCHEMA = "value string, customer_id string, metric string"
 
 
@@ -41,3 +43,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         ).alias("value"),
         F.col("value").alias("message"),
     )
+
+
+def convert_meter_csv(rows: DataFrame, feed_path: str, invalid_path: str) -> None:
+    """Turn meter CSV rows into JSON Lines feeds, keeping invalid rows aside.
+
+    Header rows are dropped wherever they occur; invalid rows are written
+    with their raw cells to ``invalid_path``; valid readings become
+    messages written per customer and metric under ``feed_path``.
+    """
+    write_feed(meter_feed_messages(rows), feed_path)
+    invalid_meter_rows(rows).write.mode("overwrite").parquet(invalid_path)

@@ -24,7 +24,7 @@ from sensorlake.operators.devices import ingest_rows
 from sensorlake.operators.lines import meter_report
 from sensorlake.operators.messages import RECORD_KEY, parsed_records, rejected_records
 from sensorlake.operators.reassembly import assign_owners
-from sensorlake.operators.stats import describe, pair_correlations, to_long
+from sensorlake.operators.stats import pearson
 from sensorlake.operators.temperature_monitor import batch_readings
 from sensorlake.functions.times import utc_date
 from sensorlake.streaming import pipelines
@@ -84,18 +84,30 @@ def climate_ranking_job(records: DataFrame, checkpoint: str, topic: str = "clima
 
 
 def vitals_summary_job(records: DataFrame, checkpoint: str, topic: str = "vitals") -> StreamingQuery:
-    """Per batch: statistics of each vital sign and the pair correlations, from one cached batch."""
+    """Per batch: statistics of each vital sign and the four pair correlations, in one pass.
+
+    A single ``agg`` computes every count, mean, deviation, extreme and
+    correlation sum, so the batch is read once.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = typed_messages(batch, topic).select(
-            *[_reading(n).alias(n) for n in reading_ops.VITAL_READINGS]
-        ).withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            print(f"-------- vital signs: batch {batch_id} --------")
-            describe(to_long(msgs, ["batch_id"], reading_ops.VITAL_READINGS), ["batch_id", "reading"]).show()
-            pair_correlations(msgs, ["batch_id"], reading_ops.BATCH_VITAL_PAIRS).show()
-        finally:
-            msgs.unpersist()
+        msgs = typed_messages(batch, topic).select(*[_reading(n).alias(n) for n in reading_ops.VITAL_READINGS])
+        stats = []
+        for n in reading_ops.VITAL_READINGS:
+            c = F.col(n)
+            stats += [F.count(c).alias(f"{n}_n"), F.avg(c).alias(f"{n}_mean"), F.stddev_samp(c).alias(f"{n}_stddev"),
+                      F.min(c).alias(f"{n}_min"), F.max(c).alias(f"{n}_max")]
+        for a, b in reading_ops.BATCH_VITAL_PAIRS:
+            stats += [F.regr_count(F.col(b), F.col(a)).alias(f"{a}~{b}_n"),
+                      pearson(F.col(a), F.col(b)).alias(f"{a}~{b}_corr")]
+        row = msgs.agg(*stats).first()
+        print(f"-------- vital signs: batch {batch_id} --------")
+        for n in reading_ops.VITAL_READINGS:
+            print(f"{n}: n={row[f'{n}_n']} mean={row[f'{n}_mean']} stddev={row[f'{n}_stddev']} "
+                  f"min={row[f'{n}_min']} max={row[f'{n}_max']}")
+        for a, b in reading_ops.BATCH_VITAL_PAIRS:
+            corr = row[f"{a}~{b}_corr"]
+            print(f"correlation {a}~{b}: " + ("n/a" if corr is None else f"{corr:.3f}") + f" (n={row[f'{a}~{b}_n']})")
 
     return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="vitals_summary")
 

@@ -143,3 +143,12 @@ def test_feed_written_per_customer_and_metric_reads_back(spark, folder, tmp_path
     assert_same(back, [r.asDict() for r in messages.collect()], ["customer_id", "metric", "event_time", "value"])
     invalid = meter.invalid_meter_rows(rows).count()
     assert invalid == sum(1 for r in _rows(folder) if not _valid(r))
+
+
+def test_convert_meter_csv_writes_feed_and_rejects(spark, folder, tmp_path):
+    from sensorlake.operators.feeds import convert_meter_csv, read_feed
+
+    rows = read_table(spark, folder, "meter_rows")
+    convert_meter_csv(rows, str(tmp_path / "feed"), str(tmp_path / "invalid"))
+    assert read_feed(spark, str(tmp_path / "feed")).count() == meter.meter_feed_messages(rows).count()
+    assert spark.read.parquet(str(tmp_path / "invalid")).count() == sum(1 for r in _rows(folder) if not _valid(r))
