@@ -27,7 +27,7 @@ from sensorlake.operators.reassembly import assign_owners
 from sensorlake.operators.stats import pearson
 from sensorlake.operators.temperature_monitor import batch_readings
 from sensorlake.functions.times import utc_date
-from sensorlake.streaming import pipelines
+from sensorlake.streaming import transforms
 from sensorlake.streaming.reassembly import batch_pieces, previous_tail, split_closed
 from sensorlake.streaming.runner import start
 from sensorlake.streaming.sinks import batch_folder, idempotent_writer, preview_writer
@@ -133,7 +133,7 @@ class AlertPrinter:
 
 def health_alerts_job(records: DataFrame, checkpoint: str, topic: str = "health") -> StreamingQuery:
     """Deliver one alert per unhealthy health check to the per-row sink."""
-    alerts = pipelines.health_alert_stream(records, topic)
+    alerts = transforms.health_alert_stream(records, topic)
     return (
         alerts.writeStream.option("checkpointLocation", checkpoint)
         .foreach(AlertPrinter())
@@ -166,7 +166,7 @@ def temperature_average_job(records: DataFrame, checkpoint_root: str, topic: str
     totals are a global streaming aggregate, so they survive a restart from
     the checkpoint.
     """
-    lines = pipelines.distinct_record_stream(records.filter(F.col("topic") == topic)).select(
+    lines = transforms.distinct_record_stream(records.filter(F.col("topic") == topic)).select(
         F.col("value").cast("string").alias("line")
     ).withColumn("value", number_after_key(F.col("line"), key)).filter(F.col("value").isNotNull())
     feed = start(lines, f"{checkpoint_root}/feed", for_each_batch=preview_writer("live feed"), name="temperature_feed")
@@ -253,18 +253,18 @@ def ingest_job(records: DataFrame, checkpoint: str, table: str, rejects: str) ->
         finally:
             batch.unpersist()
 
-    return start(pipelines.distinct_record_stream(records), checkpoint, for_each_batch=process, name="ingest")
+    return start(transforms.distinct_record_stream(records), checkpoint, for_each_batch=process, name="ingest")
 
 
 def latest_per_device_job(records: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
     """Upsert each device's newest message into a device state log (read with ``latest_per_key``)."""
-    return start(pipelines.latest_per_device(records), checkpoint, "update",
+    return start(transforms.latest_per_device(records), checkpoint, "update",
                  for_each_batch=idempotent_writer(table), name="latest_per_device")
 
 
 def dedupe_records_job(records: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
     """Write each distinct record once to a Parquet table (exactly once through the file sink)."""
-    distinct = pipelines.distinct_record_stream(records).select("key", "value", *RECORD_KEY, "timestamp")
+    distinct = transforms.distinct_record_stream(records).select("key", "value", *RECORD_KEY, "timestamp")
     return start(distinct, checkpoint, sink_format="parquet", sink_path=table, name="dedupe_records")
 
 

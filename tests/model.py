@@ -1,4 +1,4 @@
-"""Brute-force reference semantics in plain Python, used to check the Spark queries.
+"""Brute-force statement of each query's result in plain Python, used to check the Spark queries.
 
 Everything here is a direct, row-by-row statement of what each query
 returns, written independently of the Spark code paths.

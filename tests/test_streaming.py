@@ -13,7 +13,7 @@ import model
 from helpers import assert_same, spark_rows
 from sensorlake.plans import line_queries, sensor_queries, stream_queries, text_queries
 from sensorlake.sources.tables import stream_table
-from sensorlake.streaming import jobs, pipelines
+from sensorlake.streaming import jobs, transforms
 from sensorlake.streaming.reassembly import flush_tail, reassembled_stream, reassembly_writer
 from sensorlake.streaming.runner import run_until_caught_up, start
 from sensorlake.streaming.sinks import idempotent_writer, latest_batch, latest_per_key, read_log
@@ -95,10 +95,10 @@ def test_restart_neither_loses_nor_repeats(spark, folder, tmp_path, parts):
 
     def run_once():
         records = stream_table(spark, str(live), "sensor_records", max_files_per_trigger=1)
-        run_until_caught_up(start(pipelines.running_totals_by_device(records), cp, "update",
+        run_until_caught_up(start(transforms.running_totals_by_device(records), cp, "update",
                                   for_each_batch=idempotent_writer(out), available_now=True))
         records = stream_table(spark, str(live), "sensor_records", max_files_per_trigger=1)
-        run_until_caught_up(start(pipelines.health_alert_stream(records), alerts_cp, "append",
+        run_until_caught_up(start(transforms.health_alert_stream(records), alerts_cp, "append",
                                   sink_format="parquet", sink_path=alerts_out, available_now=True))
 
     _release(files[:2], live, "sensor_records")
