@@ -160,10 +160,8 @@ class WordCodec:
         return found
 
     def learn(self, solids: Iterable[str]) -> None:
-        """Remembers the ids of texts without white space, merging the words that are new among them."""
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = {x: self.split(x) for x in set(solids).difference(self.known)}
+        """Remembers the ids of new texts without white space, merging the words that are new among them."""
+        new = {x: self.split(x) for x in set(solids)}
         ids = self.merge(list(set(chain.from_iterable(new.values()))))
         self.known |= {x: b"".join(map(ids.__getitem__, words)) for x, words in new.items()}
 
@@ -172,12 +170,15 @@ class WordCodec:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for held in portions(texts):
+            if len(self.known) > self.limit:
+                self.known.clear()
             # Odd parts are special tokens, which count wherever they stand in a text.
             parts = [self.cut.split(x) if "<|" in x else [x] for x in held]
             solids = [[self.cut_solid(x) for x in own[::2]] for own in parts]
-            self.learn(chain.from_iterable(chain.from_iterable(solids)))
-            for own, cut in zip(parts, solids):
-                ids = [b"".join(map(self.known.__getitem__, x)) for x in cut]
+            found = [[list(map(self.known.get, x)) for x in own] for own in solids]
+            self.learn(x for own, ids in zip(solids, found) for words, known in zip(own, ids) if None in known for x, y in zip(words, known) if y is None)
+            for own, cut, known in zip(parts, solids, found):
+                ids = [b"".join(map(self.known.__getitem__, x) if None in y else y) for x, y in zip(cut, known)]
                 special = [np.uint32(self.special[x]).tobytes() for x in own[1::2]]
                 yield b"".join(chain(*zip(ids, special), ids[-1:]))
 

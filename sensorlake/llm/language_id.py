@@ -9,6 +9,7 @@ chance.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,8 +118,8 @@ def votes(text: str, filters: LanguageFilters) -> np.ndarray:
     return np.maximum(bits - len(found) * filters.by_chance, 0) / (1 - np.minimum(filters.by_chance, 0.999))
 
 
-def predict(documents: DataFrame, filters: LanguageFilters, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` for every row's whole text.
+def predict(documents: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` for every row's whole text.
 
     The score is the winner's share of the votes that it and the runner-up have: 0.5
     for a tie, which the first name in the alphabet wins, 1 if no other language
@@ -143,4 +144,4 @@ def predict(documents: DataFrame, filters: LanguageFilters, key: str = "doc_id",
             scores.append(float(got[best] / (got[best] + rest)) if got[best] else 0.0)
         return {"lang_pred": names, "score": scores}
 
-    return map_column(documents, text, [key], run, "lang_pred string, score double")
+    return map_column(documents, text, [*keep], run, "lang_pred string, score double")

@@ -7,6 +7,7 @@ scaled indicators is then fitted on a bounded sample by dual coordinate descent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -114,8 +115,8 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     return QualityModel(ratios, weights, fit_logistic(margins, marks[~fitted], class_weights(marks[~fitted], totals)))
 
 
-def score(documents: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``score`` of every row's whole text: the probability of label 1. A null text counts as an empty one."""
+def score(documents: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The columns ``keep`` and ``score`` of every row's whole text: the probability of label 1. A null text counts as an empty one."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(texts: list) -> dict:
@@ -123,4 +124,4 @@ def score(documents: DataFrame, model: QualityModel, key: str = "doc_id", text:
         margins = np.array([margin(ngrams(x or ""), own) for x in texts])
         return {"score": probability(margins[:, None], own.scale)}
 
-    return map_column(documents, text, [key], run, "score double")
+    return map_column(documents, text, [*keep], run, "score double")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensorlake.llm import bpe, embedding_dedup, language_id, quality, toxicity, vector_search
+from sensorlake.llm import bpe, embedding_dedup, language_id, language_model, near_duplicates, packing, quality, toxicity, vector_search
 from sensorlake.llm.batches import remainder
 
 
@@ -66,3 +66,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 rows of the greatest integer inner product for each embedding whose id is divisible by 50."""
     vectors = table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.search(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    documents = table(spark, folder, "documents")
+    held_out = remainder("doc_id", 7) == 2
+    scored = language_model.score(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2048, with a checksum of each piece."""
+    tokenized = packing.tokenize(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end=1)
+    pieces = packing.pack(tokenized, window=2048)
+    return packing.checksums(pieces)
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, at a similarity of 0.8 over shingles of five words."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))

@@ -11,6 +11,7 @@ greatest and summed probabilities make the document's score.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -205,8 +206,8 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     return ToxicityModel(evidence, field, fit_logistic(summed, marks, class_weights(marks, totals)))
 
 
-def score(documents: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``score`` and ``spans`` of every row's whole text.
+def score(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The columns ``keep``, ``score`` and ``spans`` of every row's whole text.
 
     ``score`` is the probability that the document is toxic; ``spans`` lists the start
     and end of each offending run of words, in characters. A null text counts as an
@@ -223,4 +224,4 @@ def score(documents: DataFrame, model: ToxicityModel, key: str = "doc_id", text:
             offending += [spans(x, y) for x, y in zip(part, found)]
         return {"score": np.concatenate(scores), "spans": offending}
 
-    return map_column(documents, text, [key], run, "score double, spans array<int>")
+    return map_column(documents, text, [*keep], run, "score double, spans array<int>")
