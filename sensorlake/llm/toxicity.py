@@ -56,7 +56,7 @@ def buckets(text: str) -> np.ndarray:
     return np.stack([codes >> 40, codes >> 20, codes]) & (BUCKETS - 1)
 
 
-def weigh_words(labelled: DataFrame, text: str, label: str, prior: float = 10.0) -> tuple[np.ndarray, dict[int, int]]:
+def weigh_words(labelled: DataFrame, text: str, label: str, prior: float = 3.0) -> tuple[np.ndarray, dict[int, int]]:
     """Log odds that a document with a word in this bucket is toxic, and the documents of each label.
 
     ``prior`` documents with the usual share of toxic ones are added to each bucket,
