@@ -92,7 +92,7 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def portions(texts: list[str], size: int = 2_000_000) -> Iterator[list[str]]:
+def portions(texts: list[str], size: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``size`` characters in all, at least one at a time."""
     held, length = [], 0
     for text in texts:
@@ -112,13 +112,12 @@ class WordCodec:
     four little-endian ones each. Up to ``limit`` words are remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 600_000):
+    def __init__(self, definition: str, limit: int = 200_000):
         model = json.loads(definition)
         vocabulary, suffix = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
         self.merges = MergeRanks(model["model"]["merges"], vocabulary)
         self.inner, self.last = (np.array([vocabulary[x + end] for x in byte_letters()]) for end in ("", suffix))
         self.special = {x["content"]: x["id"] for x in model["added_tokens"]}
-        self.tokens = {i: token for token, i in (vocabulary | self.special).items()}
         pattern = next(x for x in model["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")["pattern"]["Regex"]
         self.words = regex.compile(pattern)
         self.newer, self.lower = Split(Regex(pattern), "removed", invert=True), Lowercase()
@@ -182,10 +181,6 @@ class WordCodec:
                 special = [np.uint32(self.special[x]).tobytes() for x in own[1::2]]
                 yield b"".join(chain(*zip(ids, special), ids[-1:]))
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' texts with a space between; a vocabulary of this kind has no other decoder."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(2)
 def codec(definition: str) -> WordCodec:
@@ -193,6 +188,18 @@ def codec(definition: str) -> WordCodec:
     return WordCodec(definition)
 
 
+@lru_cache(2)
+def tokens(definition: str) -> dict[int, str]:
+    """The text of each id."""
+    model = json.loads(definition)
+    return {i: token for token, i in model["model"]["vocab"].items()} | {x["id"]: x["content"] for x in model["added_tokens"]}
+
+
+def decoded(ids: bytes, texts: dict[int, str]) -> str:
+    """The tokens' texts with a space between; a vocabulary of this kind has no other decoder."""
+    return " ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode(documents: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``ids`` of every row's whole text: token ids as little-endian unsigned 32-bit integers.
 
@@ -212,6 +219,6 @@ def decode(encoded: DataFrame, definition: str, key: str = "doc_id", ids: str =
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(rows: list) -> dict:
-        return {"ids": rows, "decoded": [codec(shared.value).decode(x or b"") for x in rows]}
+        return {"ids": rows, "decoded": [decoded(x or b"", tokens(shared.value)) for x in rows]}
 
     return map_column(encoded, ids, [key], run, "ids binary, decoded string")
