@@ -44,12 +44,15 @@ def remembered_words() -> Remembered:
 
 
 def ngrams(text: str) -> np.ndarray:
-    """Buckets of the words, end marks and word pairs that a text has, each once; a word said twice running is one n-gram."""
+    """Buckets of the words, end marks and word pairs that a text has, each once; a word said twice running is one n-gram.
+
+    The last bucket, which every text has, lets the linear model have a constant.
+    """
     codes = remembered_words().codes(text.split())
     words, marks = codes >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)
     pairs = np.where(words[1:] == words[:-1], SAME_AGAIN, words[1:] * MIX + words[:-1])
     found = np.concatenate([words, marks ^ MIX, pairs]) * MIX >> np.uint64(64 - (BUCKETS.bit_length() - 1))
-    return np.unique(found).astype(np.int32)
+    return np.append(np.unique(found), BUCKETS).astype(np.int32)
 
 
 def count_ngrams(labelled: DataFrame, text: str, label: str) -> tuple[np.ndarray, dict[int, int]]:
@@ -62,7 +65,6 @@ def count_ngrams(labelled: DataFrame, text: str, label: str) -> tuple[np.ndarray
             for value in np.unique(labels):
                 own = [x for x, y in zip(found, labels) if y == value]
                 n = np.bincount(np.concatenate(own), minlength=BUCKETS + 1)
-                n[BUCKETS] = len(own)
                 at = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), value), pa.int32()), pa.array(at, pa.int32()), pa.array(n[at], pa.int64())], names=["label", "bucket", "n"])
 
@@ -104,11 +106,11 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     texts = documents.select(key, F.col(text).alias("__text"))
     counts, totals = count_ngrams(texts.join(labels, key), "__text", "__label")
     shares = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    ratios = np.log(shares[1] / shares[0])
+    ratios = np.append(np.log(shares[1] / shares[0]), 1.0)
     sample = texts.join(F.broadcast(sample_keys(labels, key, "__label", most)), key)
     found = map_column(sample, "__text", [key, "__label"], lambda values: {"found": [ngrams(x or "") for x in values]}, "found array<int>").toPandas().sort_values(key)
     rows, marks = [np.asarray(x, np.int64) for x in found["found"]], found["__label"].to_numpy(float)
-    fitted = np.arange(len(rows)) % 4 != 0  # a quarter only serves to turn margins into probabilities
+    fitted = np.random.default_rng(0).random(len(rows)) < 0.75  # the rest only serves to turn margins into probabilities
     weights = descend([x for x, y in zip(rows, fitted) if y], 2 * marks[fitted] - 1, ratios)
     model = QualityModel(ratios, weights, np.zeros(2))
     margins = np.array([[margin(x, model)] for x in rows]).reshape(-1, 1)[~fitted]
