@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # strings (a destination can be kilobytes long) do not exhaust the regex stack.
 STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
+# A decimal number; Spark's casts also take type suffixes, hexadecimal text, NaN and Infinity.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # JSON's own white space: space, tab, line feed and carriage return.
 JSON_SPACE = r"[ \t\n\r]"
 
@@ -27,21 +30,24 @@ def single_value_shape(text: Column) -> Column:
     """'object' or 'array' when ``text`` holds exactly one JSON object or array.
 
     ``try_parse_json`` accepts trailing content (``[..][..]`` parses as its
-    first array), so the text is also wrapped as ``[text,0]`` and counted
-    with ``json_array_length``: exactly one value gives 2, while a second
-    value, a stray bracket or trailing junk gives another count or null.
-    Both steps are single streaming passes in the JVM.
+    first array), so the text is also wrapped as ``[text,0]`` and
+    ``[text,0,0]`` and counted with ``json_array_length``: exactly one value
+    gives 2 and 3. A second value or trailing junk gives another count or null,
+    and a bracket of the text's own that closes the array early gives the same
+    count twice. All steps are single streaming passes in the JVM.
     """
-    count = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    def count(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+
     first = F.regexp_extract(text, r"^" + JSON_SPACE + r"*([\[{])", 1)
-    single = F.coalesce(count == 2, F.lit(False))
+    single = F.coalesce((count(",0]") == 2) & (count(",0,0]") == 3), F.lit(False))
     return F.when(single & (first == "{"), F.lit("object")).when(
         single & (first == "["), F.lit("array")
     )
 
 
 def parse_variant(text: Column) -> Column:
-    """Parse JSON text into VARIANT; null for invalid text or duplicate keys."""
+    """Parse JSON text into VARIANT; null for invalid text."""
     return F.try_parse_json(text)
 
 
@@ -62,16 +68,23 @@ def field_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def string_field(v: Column, path: str) -> Column:
+    """Text of a field that was sent as a JSON string; null for any other value."""
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when(kind == "STRING", field_text(v, path))
+
+
 def reading(v: Column, path: str) -> Column:
     """A numeric reading: a JSON number, or text that reads as a number.
 
     Anything else (booleans, objects, text such as ``41.2N``) is null.
     """
-    return _numeric(field_text(v, path))
+    return numeric(field_text(v, path))
 
 
-def _numeric(text: Column) -> Column:
-    return text.try_cast("double")
+def numeric(text: Column) -> Column:
+    """The number that the text writes in decimal notation, else null."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def reading_from_variant(v: Column) -> Column:
@@ -81,7 +94,7 @@ def reading_from_variant(v: Column) -> Column:
         kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING")
         | F.startswith(kind, F.lit("DECIMAL"))
     )
-    return F.when(is_number_or_text, _numeric(F.try_variant_get(v, "$", "string")))
+    return F.when(is_number_or_text, numeric(F.try_variant_get(v, "$", "string")))
 
 
 def numeric_fields(v: Column) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.json import field_text
+from sensorlake.functions.json import field_text, string_field
 from sensorlake.functions.times import parse_event_time
-from sensorlake.operators.messages import event_time_text, messages
+from sensorlake.operators.messages import messages
 
 MSG = "msg"
 
@@ -28,8 +28,9 @@ def health_checks(records: DataFrame, topic: str = "health", **extra: Column) ->
         topic,
         device_id=field_text(MSG, "$.deviceId"),
         message_id=field_text(MSG, "$.messageId"),
-        event_time=event_time_text(MSG),
+        event_time=field_text(MSG, "$.eventTime"),
         status=field_text(MSG, "$.payload.isHealthy"),
+        status_text=string_field(MSG, "$.payload.isHealthy"),
         **extra,
     )
 
@@ -43,7 +44,7 @@ def health_alerts(records: DataFrame, topic: str = "health") -> DataFrame:
     """One alert line per unhealthy health-check message."""
     return (
         health_checks(records, topic)
-        .filter(unhealthy(F.col("status")))
+        .filter(unhealthy(F.col("status_text")))
         .select(
             "partition",
             "offset",
@@ -59,7 +60,7 @@ def health_alerts(records: DataFrame, topic: str = "health") -> DataFrame:
 def unhealthy_devices(records: DataFrame, topic: str = "health") -> DataFrame:
     """Per device with an unhealthy check: checks, unhealthy checks and the last one's time."""
     checks = health_checks(records, topic).filter(F.col("device_id").isNotNull())
-    bad = unhealthy(F.col("status"))
+    bad = unhealthy(F.col("status_text"))
     return (
         checks.groupBy(F.col("device_id").alias("device"))
         .agg(

@@ -46,8 +46,10 @@ def parsed_records(records: DataFrame) -> DataFrame:
     """Add ``text`` (UTF-8 value), ``parsed`` (VARIANT) and ``shape``.
 
     ``shape`` is 'object' or 'array' for a value holding exactly one JSON
-    object or array, and null otherwise.
+    object or array, and null otherwise. An object that repeats a key is valid
+    JSON; the session is told to parse it, and the last value counts.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = record_text(F.col("value"))
     df = records.withColumn("text", text).withColumn("parsed", parse_variant(F.col("text")))
     return df.withColumn(

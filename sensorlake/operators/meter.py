@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.json import numeric
 from sensorlake.functions.text import trim_white_space
 
 HEADER_DATE = "DATE"
@@ -31,18 +32,18 @@ DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 
 def not_header(date: str = "date") -> Column:
-    return ~F.coalesce(F.col(date) == F.lit(HEADER_DATE), F.lit(False))
+    return ~F.coalesce(trim_white_space(F.col(date)) == F.lit(HEADER_DATE), F.lit(False))
 
 
 def number(cell: Column) -> Column:
     """A trimmed cell as a number; empty text and markers such as 'NA' give null."""
-    return trim_white_space(cell).try_cast("double")
+    return numeric(trim_white_space(cell))
 
 
 def hour_number(cell: Column) -> Column:
-    """A trimmed cell holding only digits, as an integer; else null."""
+    """A trimmed cell holding a whole number, as an integer; else null."""
     t = trim_white_space(cell)
-    return F.when(t.rlike(r"^\d{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[+-]?\d{1,9}$"), t.cast("int"))
 
 
 def valid_hour(cell: Column) -> Column:

@@ -118,6 +118,11 @@ def outside(c: Column, bounds: tuple[float, float]) -> Column:
     return F.coalesce((c < F.lit(lo)) | (c > F.lit(hi)), F.lit(False))
 
 
+def whole(name: str) -> Column:
+    """A reading as a whole number for output; null if it is too large for one."""
+    return F.col(name).try_cast("bigint").alias(name)
+
+
 def vitals_out_of_range(body_temperature: Column, heart_rate: Column) -> Column:
     return outside(body_temperature, BODY_TEMPERATURE_RANGE) | outside(heart_rate, HEART_RATE_RANGE)
 
@@ -128,7 +133,7 @@ def patients(records: DataFrame, topic: str = "patients", **extra: Column) -> Da
         topic,
         guid=field_text(MSG, "$.guid"),
         bodytemperature=data_reading("bodytemperature"),
-        heartrate=data_reading("heartrate").cast("bigint"),
+        heartrate=data_reading("heartrate"),
         **extra,
     )
 
@@ -138,7 +143,7 @@ def out_of_range(records: DataFrame, topic: str = "patients") -> DataFrame:
     return (
         patients(records, topic)
         .filter(vitals_out_of_range(F.col("bodytemperature"), F.col("heartrate")))
-        .select("partition", "offset", "msg_index", "guid", "bodytemperature", "heartrate")
+        .select("partition", "offset", "msg_index", "guid", "bodytemperature", whole("heartrate"))
     )
 
 
@@ -148,7 +153,7 @@ def patient_triage(records: DataFrame, k: int = 100, topic: str = "patients") ->
         records,
         topic,
         batch_start=batch_col(),
-        event_time=event_time_text(MSG),
+        event_time=field_text(MSG, "$.eventTime"),
         longitude=data_reading("longitude"),
         latitude=data_reading("latitude"),
     ).filter(vitals_out_of_range(F.col("bodytemperature"), F.col("heartrate")))
@@ -163,7 +168,7 @@ def patient_triage(records: DataFrame, k: int = 100, topic: str = "patients") ->
         F.col("rank").cast("int"),
         "guid",
         "event_time",
-        "heartrate",
+        whole("heartrate"),
         "bodytemperature",
         "longitude",
         "latitude",
@@ -331,7 +336,7 @@ def vehicles(records: DataFrame, topic: str = "vehicles", **extra: Column) -> Da
         records,
         topic,
         guid=field_text(MSG, "$.guid"),
-        low=data_reading("low").cast("bigint"),
+        low=data_reading("low"),
         range=data_reading("range"),
         humidity=data_reading("humidity"),
         temperature=data_reading("temperature"),
@@ -354,7 +359,7 @@ def vehicle_fuel_report(records: DataFrame, topic: str = "vehicles") -> DataFram
         "offset",
         "msg_index",
         "guid",
-        "low",
+        whole("low"),
         "range",
         "humidity",
         "temperature",

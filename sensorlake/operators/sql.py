@@ -46,7 +46,7 @@ def sql_over(df: DataFrame, sql: str, view: str | None = None) -> DataFrame:
     spark = df.sparkSession
     df.createOrReplaceTempView(name)
     try:
-        result = spark.sql(sql.format(view=name))
+        result = spark.sql(sql.replace("{view}", name))
         result.schema  # analyse now, while the view is registered
     finally:
         spark.catalog.dropTempView(name)

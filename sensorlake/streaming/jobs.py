@@ -13,10 +13,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorlake.functions.json import numeric
 from sensorlake.functions.schemas import TOPIC_SCHEMAS, decode_with_schema
 from sensorlake.functions.text import number_after_key
 from sensorlake.operators import readings as reading_ops
@@ -30,33 +32,33 @@ from sensorlake.functions.times import utc_date
 from sensorlake.streaming import transforms
 from sensorlake.streaming.reassembly import batch_pieces, previous_tail, split_closed
 from sensorlake.streaming.runner import start
-from sensorlake.streaming.sinks import batch_folder, idempotent_writer, preview_writer
+from sensorlake.streaming.sinks import batch_folder, idempotent_writer, preview_writer, print_rows
 
 
-def typed_messages(batch: DataFrame, topic: str) -> DataFrame:
-    """A batch's records of one topic decoded with the topic's declared schema."""
+def typed_messages(batch: DataFrame, topic: str, kind: str) -> DataFrame:
+    """A batch's records of one topic, whatever its name, decoded with the declared schema of a kind of message."""
     parsed = parsed_records(batch.filter(F.col("topic") == topic).dropDuplicates(RECORD_KEY))
     return parsed.select(
         *RECORD_KEY,
         "timestamp",
-        F.posexplode(decode_with_schema(F.col("text"), F.col("shape"), TOPIC_SCHEMAS[topic])).alias(
+        F.posexplode(decode_with_schema(F.col("text"), F.col("shape"), TOPIC_SCHEMAS[kind])).alias(
             "msg_index", "m"
         ),
     ).filter(F.col("m").isNotNull())
 
 
 def _reading(c: str) -> F.Column:
-    return F.col(f"m.payload.data.{c}").try_cast("double")
+    return numeric(F.col(f"m.payload.data.{c}").cast("string"))
 
 
 def patient_triage_job(records: DataFrame, checkpoint: str, topic: str = "patients", k: int = 100) -> StreamingQuery:
     """Show each batch's flagged patients, by heart rate then body temperature, first ``k``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = typed_messages(batch, topic).select(
+        msgs = typed_messages(batch, topic, "patients").select(
             "partition", "offset", "msg_index",
             F.col("m.guid").alias("guid"), F.col("m.eventTime").alias("event_time"),
-            _reading("heartrate").cast("bigint").alias("heartrate"), _reading("bodytemperature").alias("bodytemperature"),
+            _reading("heartrate").alias("heartrate"), _reading("bodytemperature").alias("bodytemperature"),
             _reading("longitude").alias("longitude"), _reading("latitude").alias("latitude"),
         )
         flagged = msgs.filter(reading_ops.vitals_out_of_range(F.col("bodytemperature"), F.col("heartrate")))
@@ -73,7 +75,7 @@ def climate_ranking_job(records: DataFrame, checkpoint: str, topic: str = "clima
     """Show each batch's climate readings ranked by temperature, first ``k``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = typed_messages(batch, topic).select(
+        msgs = typed_messages(batch, topic, "climate").select(
             "partition", "offset", "msg_index", _reading("temperature").alias("temperature"),
             _reading("humidity").alias("humidity"),
         ).filter(F.col("temperature").isNotNull())
@@ -91,7 +93,7 @@ def vitals_summary_job(records: DataFrame, checkpoint: str, topic: str = "vitals
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        msgs = typed_messages(batch, topic).select(*[_reading(n).alias(n) for n in reading_ops.VITAL_READINGS])
+        msgs = typed_messages(batch, topic, "vitals").select(*[_reading(n).alias(n) for n in reading_ops.VITAL_READINGS])
         stats = []
         for n in reading_ops.VITAL_READINGS:
             c = F.col(n)
@@ -150,9 +152,9 @@ def meter_report_job(records: DataFrame, checkpoint: str, topic: str, metric: st
         try:
             if report.isEmpty():
                 return
-            total = report.select(F.max("batch_values")).first()[0]
+            total = report.count()
             print(f"-------- {metric} values in batch {batch_id}: {total} --------")
-            report.orderBy("batch_start", "rank").select("value", "value_text").show(total, truncate=False)
+            print_rows(report.orderBy("value", "value_text").select("value", "value_text"))
         finally:
             report.unpersist()
 
@@ -214,9 +216,9 @@ def temperature_monitor_job(records: DataFrame, checkpoint: str, output: str, to
             ).write.mode("overwrite").parquet(batch_folder(stats, batch_id))
             tail.write.mode("overwrite").parquet(batch_folder(tails, batch_id))
             print(f"-------- temperature monitor: batch {batch_id}, running peak {running_peak} --------")
-            emitted.select(
+            print_rows(emitted.select(
                 reading_ops.reading(F.parse_json("message"), "$.payload.data.temperature").alias("temperature")
-            ).orderBy(F.col("temperature").desc_nulls_last()).show(truncate=False)
+            ).orderBy(F.col("temperature").desc_nulls_last()))
             emitted.unpersist()
         finally:
             all_pieces.unpersist()
@@ -227,7 +229,9 @@ def temperature_monitor_job(records: DataFrame, checkpoint: str, output: str, to
 def _previous_value(spark, root: str, batch_id: int, default: float) -> float:
     try:
         log = spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return default
     newest = log.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if newest is None:
@@ -268,9 +272,9 @@ def dedupe_records_job(records: DataFrame, checkpoint: str, table: str) -> Strea
     return start(distinct, checkpoint, sink_format="parquet", sink_path=table, name="dedupe_records")
 
 
-def word_count_job(lines: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
-    """Word counts of each 1-second batch, printed with a banner and a preview."""
-    counts: Callable = preview_writer("word counts", rows, [F.col("count").desc(), F.col("word")])
+def word_count_job(lines: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Word counts of each 1-second batch, printed with a banner."""
+    counts: Callable = preview_writer("word counts", [F.col("count").desc(), F.col("word")])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         words = batch.select(F.explode(F.split("value", " ", -1)).alias("word")).groupBy("word").count()

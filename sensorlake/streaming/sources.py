@@ -16,7 +16,7 @@ def kafka_options(brokers: str, topics: str, starting_offsets: str = "latest") -
         "kafka.bootstrap.servers": brokers,
         "subscribe": topics,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

@@ -10,7 +10,8 @@ import json
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import parse_event_time
-from sensorlake.operators import health, lines, meter, readings, words
+from sensorlake.operators.sql import sql_over
+from sensorlake.operators import schema, health, lines, meter, readings, words
 from sensorlake.operators.messages import messages, rejected_records
 from sensorlake.operators.reassembly import reassemble
 from sensorlake.operators.stats import pair_correlations
@@ -137,7 +138,6 @@ def test_health_alert_text_and_case(spark):
     assert alerts == [
         "Alexa Alert: The system is currently not healthy  at  time",
         "Alexa Alert: The system is currently not healthy  at 2026-12-07T10:00:00Z time",
-        "Alexa Alert: The system is currently not healthy  at y time",
     ]
 
 
@@ -220,3 +220,43 @@ def test_word_split_keeps_empty_words(spark):
     df = spark.createDataFrame([("a  b",), ("",), (" A a",), ("x\ty",)], "value string")
     got = {r.word: r["count"] for r in words.word_count(df).collect()}
     assert got == {"a": 2, "": 3, "b": 1, "A": 1, "x\ty": 1}
+
+
+def test_exactly_one_json_value(spark):
+    # Made up: values after, or closed before, the one that a record should hold.
+    message = '{"guid":"d","payload":{"data":{"temperature":1}}}'
+    bad = [f"{message},{message}]", f"[{message}],{message}]", f"{message},7] junk", f"{message}{message}"]
+    good = [message, f"[{message},{message}]", '{"guid":"d","guid":"e","payload":{"data":{"temperature":1}}}']
+    found = readings.project_reading(records(spark, "temperature", [*bad, *good])).orderBy("offset", "msg_index").collect()
+    assert [r.offset for r in found] == [4, 5, 5, 6]
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["41.2D", "72.5f", "0x1p3", "NaN", "Infinity", " 7.5 ", "-1e2", ".5"]
+    values = [json.dumps({"guid": "d", "payload": {"data": {"temperature": x}}}) for x in texts]
+    found = readings.project_reading(records(spark, "temperature", values)).orderBy("offset").collect()
+    assert [r.temperature for r in found] == [None] * 5 + [7.5, -100.0, 0.5]
+
+
+def test_readings_are_compared_before_they_are_cut(spark):
+    rates = [150.5, "1e30", 150, 49.5]
+    values = [json.dumps({"guid": "p", "payload": {"data": {"heartrate": x}}}) for x in rates]
+    found = readings.out_of_range(records(spark, "patients", values)).orderBy("offset").collect()
+    assert [(r.offset, r.heartrate) for r in found] == [(0, 150), (1, None), (3, 49)]
+    assert readings.patient_triage(records(spark, "patients", values)).count() == 3
+    fuel = [json.dumps({"guid": f"v{i}", "payload": {"data": {"low": x}}}) for i, x in enumerate([1, 1.5, "1e30"])]
+    assert [r.vehicle for r in readings.low_fuel_vehicles(records(spark, "vehicles", fuel)).collect()] == ["v0"]
+    assert readings.vehicle_fuel_report(records(spark, "vehicles", fuel)).count() == 3
+
+
+def test_schema_report_reaches_every_level(spark):
+    message = {"leaf": 1}
+    for _ in range(11):
+        message = {"in": message}
+    found = schema.schema_report(records(spark, "deep", [json.dumps(message)])).collect()
+    assert [(r.path, r.type) for r in found] == [(".".join(["in"] * 11 + ["leaf"]), "bigint")]
+
+
+def test_sql_with_braces(spark):
+    frame = spark.createDataFrame([("ab12",)], "x string")
+    assert sql_over(frame, r"select x from {view} where x rlike '[0-9]{2}'").count() == 1
