@@ -96,8 +96,8 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", slots: in
                 place, bit = found & ((1 << 40) - 1), found >> 40
                 yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(1 << bit)], names=["place", "bits"])
 
-        filled = members.mapInArrow(fill, "place bigint, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
-        table.reshape(-1)[filled["place"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+        filled = members.mapInArrow(fill, "place bigint, bits bigint").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+        table.reshape(-1)[filled["place"].to_numpy()] = filled["bits"].to_numpy()
     counts.unpersist()
     full = np.unpackbits(table, axis=1, bitorder="little")[:, : len(languages)].mean(axis=0)
     return LanguageFilters(languages, table, full ** len(HASHES))

@@ -60,26 +60,25 @@ def weigh_words(labelled: DataFrame, text: str, label: str, prior: float = 3.0)
     """Log odds that a document with a word in this bucket is toxic, and the documents of each label.
 
     ``prior`` documents with the usual share of toxic ones are added to each bucket,
-    so rare words say little. The driver gets two rows a bucket at most.
+    so rare words say little. The driver gets one row a bucket at most.
     """
 
     def run(batches):
         for batch in batches:
-            labels = np.array(batch.column(0).to_pylist())
-            found = [np.unique(buckets(x)) for x in batch.column(1).to_pylist()]
-            for value in np.unique(labels):
-                own = [x for x, y in zip(found, labels) if y == value]
-                at, n = np.unique(np.concatenate([*own, np.full(len(own), BUCKETS)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), value), pa.int32()), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int64))], names=["label", "bucket", "n"])
+            toxic = np.array(batch.column(0).to_pylist()) == 1
+            found = [np.append(np.unique(buckets(x)), BUCKETS) for x in batch.column(1).to_pylist()]
+            at, place = np.unique(np.concatenate(found), return_inverse=True)
+            n = np.bincount(place), np.bincount(place, np.repeat(toxic, [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(n[0], pa.int64()), pa.array(n[1].astype(np.int64))], names=["bucket", "n", "toxic"])
 
     rows = labelled.select(F.col(label).cast("int"), F.coalesce(text, F.lit("")))
-    sums = rows.mapInArrow(run, "label int, bucket int, n bigint").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, BUCKETS + 1))
-    counts[sums["label"].to_numpy(int), sums["bucket"].to_numpy(int)] = sums["n"].to_numpy(float)
-    clean, toxic = counts[:, BUCKETS]
-    usual = (toxic + 1) / (toxic + clean + 2)
-    share = (counts[1, :BUCKETS] + prior * usual) / (counts[:, :BUCKETS].sum(axis=0) + prior)
-    return np.log(share / (1 - share)).astype(np.float32), {0: int(clean), 1: int(toxic)}
+    sums = rows.mapInArrow(run, "bucket int, n bigint, toxic bigint").groupBy("bucket").agg(*(F.sum(x).cast("float").alias(x) for x in ("n", "toxic"))).toArrow()
+    every, toxic = np.zeros((2, BUCKETS + 1), np.float32)
+    at = sums["bucket"].to_numpy()
+    every[at], toxic[at] = sums["n"].to_numpy(), sums["toxic"].to_numpy()
+    usual = (toxic[-1] + 1) / (every[-1] + 2)
+    odds = (toxic[:-1] + prior * usual) / (every[:-1] - toxic[:-1] + prior * (1 - usual))
+    return np.log(odds), {0: int(every[-1] - toxic[-1]), 1: int(toxic[-1])}
 
 
 def windows(found: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
