@@ -6,13 +6,20 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 
-def sample_keys(labels: DataFrame, key: str, label: str, most: int) -> DataFrame:
-    """Up to ``most`` keys of each of the labels 0 and 1, the same ones at every run, with the label."""
-    by_hash = [labels.where(F.col(label) == x).select(key, label).orderBy(F.xxhash64(key), key).limit(most) for x in (0, 1)]
-    return by_hash[0].unionByName(by_hash[1])
+def sample_keys(labels: DataFrame, key: str, label: str, most: int) -> tuple[DataFrame, dict[int, float]]:
+    """About ``most`` keys of each of the labels 0 and 1, with the label, and the share of each label's keys that they are.
 
+    Labels with fewer keys keep all of them. A key's hash decides, so every run takes
+    the same ones. Rows that repeat a key and label count once, which bounds the result.
+    """
+    once = labels.select(key, label).distinct()
+    totals = dict(once.groupBy(label).count().collect())
+    shares = {x: min(1.0, most / max(totals.get(x, 0), 1)) for x in (0, 1)}
+    place = F.xxhash64(key) / 2.0**64 + 0.5
+    return once.where(place <= F.when(F.col(label) == 1, shares[1]).otherwise(shares[0])), shares
 
-def class_weights(labels: np.ndarray, totals: dict[int, int]) -> np.ndarray:
+
+def class_weights(labels: np.ndarray, totals: dict[int, float]) -> np.ndarray:
     """Weights that give the classes of a sample the shares that they have among all labelled rows."""
     weights = np.ones(len(labels))
     for x in (0, 1):

@@ -1,8 +1,9 @@
 """Document quality with naive Bayes support vectors.
 
 Word n-gram indicators are scaled by the log ratio of their counts in the two
-classes, which all labelled documents decide. A linear hinge-loss model over the
-scaled indicators is then fitted on a bounded sample by dual coordinate descent.
+classes, which a large sample of labelled documents decides. A linear hinge-loss
+model over the scaled indicators is then fitted on a smaller one by dual coordinate
+descent.
 """
 
 from __future__ import annotations
@@ -95,19 +96,22 @@ def margin(found: np.ndarray, model: QualityModel) -> float:
     return float(own @ model.weights[found] / max(np.linalg.norm(own), 1e-9))
 
 
-def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", most: int = 3000) -> QualityModel:
+def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", counted: int = 100_000, most: int = 3000) -> QualityModel:
     """Fits the model to the documents that ``labels`` marks 0 or 1.
 
-    All of them count for the n-grams' ratios; the linear model and its calibration see
-    up to ``most`` of each label. Rows without a label of 0 or 1 teach nothing. With
+    About ``counted`` of each label count for the n-grams' ratios, so their keys can be
+    broadcast and no text is shuffled; the linear model and its calibration see about
+    ``most`` of each. Rows without a label of 0 or 1 teach nothing. With
     none of a label, every document gets the same score.
     """
     labels = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("__label"))
     texts = documents.select(key, F.col(text).alias("__text"))
-    counts, totals = count_ngrams(texts.join(labels, key), "__text", "__label")
+    keys, taken = sample_keys(labels, key, "__label", counted)
+    counts, found = count_ngrams(texts.join(F.broadcast(keys), key), "__text", "__label")
+    totals = {x: n / taken[x] for x, n in found.items()}
     shares = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
     ratios = np.append(np.log(shares[1] / shares[0]), 1.0)
-    sample = texts.join(F.broadcast(sample_keys(labels, key, "__label", most)), key)
+    sample = texts.join(F.broadcast(sample_keys(labels, key, "__label", most)[0]), key)
     found = map_column(sample, "__text", [key, "__label"], lambda values: {"found": [ngrams(x or "") for x in values]}, "found array<int>").toPandas().sort_values(key)
     rows, marks = [np.asarray(x, np.int64) for x in found["found"]], found["__label"].to_numpy(float)
     fitted = np.random.default_rng(0).random(len(rows)) < 0.75  # the rest only serves to turn margins into probabilities

@@ -1,7 +1,7 @@
 """Toxic spans with a linear-chain conditional random field.
 
 Every word is clean (0) or toxic (1). How much a word, and the way it begins, speak
-for toxic documents is counted over all labelled documents; in these the words that
+for toxic documents is counted over labelled documents; in these the words that
 mostly occur in toxic ones become the labelled tokens from which the field learns
 its weights and transitions. Forward-backward marginals then give each word's
 probability of being toxic: probable words make the offending spans, and the
@@ -56,9 +56,10 @@ def buckets(text: str) -> np.ndarray:
     return np.stack([codes >> 40, codes >> 20, codes]) & (BUCKETS - 1)
 
 
-def weigh_words(labelled: DataFrame, text: str, label: str, prior: float = 3.0) -> tuple[np.ndarray, dict[int, int]]:
+def weigh_words(labelled: DataFrame, text: str, label: str, shares: dict[int, float], prior: float = 3.0) -> tuple[np.ndarray, dict[int, float]]:
     """Log odds that a document with a word in this bucket is toxic, and the documents of each label.
 
+    Both are corrected for the ``shares`` of the labels' documents that ``labelled`` has.
     ``prior`` documents with the usual share of toxic ones are added to each bucket,
     so rare words say little. The driver gets one row a bucket at most.
     """
@@ -78,7 +79,7 @@ def weigh_words(labelled: DataFrame, text: str, label: str, prior: float = 3.0)
     every[at], toxic[at] = sums["n"].to_numpy(), sums["toxic"].to_numpy()
     usual = (toxic[-1] + 1) / (every[-1] + 2)
     odds = (toxic[:-1] + prior * usual) / (every[:-1] - toxic[:-1] + prior * (1 - usual))
-    return np.log(odds), {0: int(every[-1] - toxic[-1]), 1: int(toxic[-1])}
+    return np.log(odds * np.float32(shares[0] / shares[1])), {0: float(every[-1] - toxic[-1]) / shares[0], 1: float(toxic[-1]) / shares[1]}
 
 
 def windows(found: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,18 +169,20 @@ def spans(text: str, found: np.ndarray, least: float = 0.5) -> list[int]:
     return ends
 
 
-def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = 1500) -> ToxicityModel:
+def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", counted: int = 100_000, most: int = 1500) -> ToxicityModel:
     """Fits the field to the documents that ``labels`` marks 0 or 1.
 
-    All of them count for the evidence of words; the field and the score's scale are
-    fitted on up to ``most`` documents of each label. Rows without a label of 0 or 1
+    About ``counted`` of each label count for the evidence of words, so their keys can
+    be broadcast and no text is shuffled; the field and the score's scale are fitted on
+    about ``most`` of each. Rows without a label of 0 or 1
     teach nothing.
     """
     labels = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("__label"))
     texts = documents.select(key, F.col(text).alias("__text"))
-    evidence, totals = weigh_words(texts.join(labels, key), "__text", "__label")
+    keys, shares = sample_keys(labels, key, "__label", counted)
+    evidence, totals = weigh_words(texts.join(F.broadcast(keys), key), "__text", "__label", shares)
     shared = documents.sparkSession.sparkContext.broadcast(evidence)
-    sample = texts.join(F.broadcast(sample_keys(labels, key, "__label", most)), key)
+    sample = texts.join(F.broadcast(sample_keys(labels, key, "__label", most)[0]), key)
 
     def cut(values: list) -> dict:
         """The evidence of the words, as 16-bit numbers, for the windows where some word has any, else for the first one."""

@@ -9,6 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from sensorlake.llm import bpe, language_id, language_model, near_duplicates, packing, quality, toxicity
+from sensorlake.llm.labels import sample_keys
 
 WORDS = "the of and river stone glass paper winter lantern harbour violet copper meadow thunder silver orchard".split()
 ODD = [None, "", " ", "\n\n", "Hello  World's it's", "x<|endoftext|>y", "ΑΣ ΣΑΣ", "İstanbul é", "\x1c\x1da", "a" * 3000, "日本語 123 ½", "😀👍🏽 ẞ", "a\t b \n\n\n c  "]
@@ -125,3 +126,13 @@ def test_digest_of_ids_is_that_of_their_bytes(spark):
     row = bpe.encode(documents(spark, ["copper meadow"]), text).selectExpr("sha2(ids, 256) as digest").first()
     ids = Tokenizer.from_str(text).encode("copper meadow", add_special_tokens=False).ids
     assert row.digest == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
+def test_label_samples_are_bounded_and_know_their_share(spark):
+    rows = [(i, int(i % 10 == 0)) for i in range(5000)] + [(7, 0)] * 2000
+    labels = spark.createDataFrame(rows, "doc_id bigint, toxic int")
+    keys, shares = sample_keys(labels, "doc_id", "toxic", 900)
+    found = [row.toxic for row in keys.collect()]
+    assert found.count(1) == 500 and shares == {0: 0.2, 1: 1.0}
+    assert 780 < found.count(0) < 1020
+    assert sample_keys(labels.limit(0), "doc_id", "toxic", 900)[0].count() == 0
