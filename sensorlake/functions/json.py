@@ -17,6 +17,9 @@ STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A decimal number; Spark's casts also take type suffixes, hexadecimal text, NaN and Infinity.
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# A number outside strings, after everything since the last one.
+BARE_NUMBER = r'\G((?:[^"\d-]++|' + STRING_LITERAL + r")*+)(-?\d[\d.eE+-]*+)"
+
 # JSON's own white space: space, tab, line feed and carriage return.
 JSON_SPACE = r"[ \t\n\r]"
 
@@ -46,6 +49,11 @@ def single_value_shape(text: Column) -> Column:
     )
 
 
+def numbers_as_strings(text: Column) -> Column:
+    """JSON text with every number in quotes, so that parsing keeps its digits as they were written."""
+    return F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
+
+
 def parse_variant(text: Column) -> Column:
     """Parse JSON text into VARIANT; null for invalid text."""
     return F.try_parse_json(text)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.json import field_text, numeric_fields, reading
+from sensorlake.functions.json import field_text, numbers_as_strings, numeric_fields, reading
 from sensorlake.functions.times import batch_start as batch_of
 from sensorlake.functions.times import hour_start, parse_event_time
 from sensorlake.operators.messages import (
@@ -431,22 +431,29 @@ def decode_messages(records: DataFrame, exclude_topics: tuple[str, ...] = ("heal
 
     Field values keep their JSON text: strings without quotes, numbers and
     booleans as text; JSON nulls are left out. The map is read with
-    ``from_json`` so that number text is not normalised by the variant
-    encoding.
+    ``from_json`` from text with its numbers in quotes, so ``72.50`` stays
+    ``72.50``; objects and arrays among the values are read from the text as sent.
     """
     topics = records.filter(~F.col("topic").isin(list(exclude_topics)))
     data_schema = "struct<payload: struct<data: map<string,string>>>"
     parsed = parsed_records(topics)
-    as_object = F.from_json(F.col("text"), data_schema)
-    as_array = F.from_json(F.col("text"), f"array<{data_schema}>")
+
+    def data_of(text: Column) -> Column:
+        elements = F.from_json(text, f"array<{data_schema}>")
+        element = F.when(F.col("shape") == "object", F.from_json(text, data_schema)).otherwise(
+            F.element_at(elements, F.col("msg_index") + 1)
+        )
+        return element["payload"]["data"]
+
     rows = parsed.select(
         *["topic", "partition", "offset", "timestamp"],
         "shape",
         "text",
         F.posexplode(message_elements(F.col("parsed"), F.col("shape"))).alias("msg_index", "msg"),
     )
-    data = F.when(F.col("shape") == "object", as_object["payload"]["data"]).otherwise(
-        F.element_at(as_array, F.col("msg_index") + 1)["payload"]["data"]
+    data = F.transform_values(
+        data_of(numbers_as_strings(F.col("text"))),
+        lambda k, v: F.when(v.rlike(r"^[{\[]"), F.element_at(data_of(F.col("text")), k)).otherwise(v),
     )
     out = rows.select(
         *MESSAGE_KEY,

@@ -260,3 +260,13 @@ def test_schema_report_reaches_every_level(spark):
 def test_sql_with_braces(spark):
     frame = spark.createDataFrame([("ab12",)], "x string")
     assert sql_over(frame, r"select x from {view} where x rlike '[0-9]{2}'").count() == 1
+
+
+def test_decoded_values_keep_their_text(spark):
+    data = r'{"a": 72.50, "b": -1e2, "c": "7 \"8\" 9.0", "d": null, "e": {"f": [1.0, "{2"]}, "g": true, "h": "{3", "i7": 0}'
+    expected = {"a": "72.50", "b": "-1e2", "c": '7 "8" 9.0', "e": '{"f":[1.0,"{2"]}', "g": "true", "h": "{3", "i7": "0"}
+    message = '{"guid": "x1", "payload": {"format": 5, "data": ' + data + "}}"
+    long = '{"destination": "' + "Gate 12 " * 20_000 + '", "payload": {"data": {"a": 1.10}}}'
+    rows = readings.decode_messages(records(spark, "temperature", [message, f"[{long}, {message}]"])).collect()
+    got = {(r.offset, r.msg_index): {k: v.replace(" ", "") if k == "e" else v for k, v in r.data.items()} for r in rows}
+    assert got == {(0, 0): expected, (1, 0): {"a": "1.10"}, (1, 1): expected}
