@@ -1,7 +1,8 @@
-"""Command line for the streaming jobs.
+"""Command line for the streaming jobs and the meter CSV conversion.
 
     python -m sensorlake.cli <job> <broker_list> <topic> --checkpoint DIR [--output DIR] [--metric NAME]
     python -m sensorlake.cli word_count <host> <port> --checkpoint DIR
+    python -m sensorlake.cli convert_meter_csv <csv_files> <folder_for_invalid_rows> --output DIR
 
 The Kafka jobs need the ``spark-sql-kafka`` package on the class path
 (``spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:<version>``).
@@ -14,6 +15,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from sensorlake.operators.feeds import convert_meter_csv
+from sensorlake.operators.sql import DEFAULT_SQL
+from sensorlake.sources.tables import read_meter_csv
 from sensorlake.streaming import jobs
 from sensorlake.streaming.sources import kafka_records, socket_lines
 
@@ -28,22 +32,31 @@ KAFKA_JOBS = [
     "ingest",
     "latest_per_device",
     "dedupe_records",
+    "sql",
+    "schema",
 ]
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorlake.cli", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=[*KAFKA_JOBS, "word_count"])
-    parser.add_argument("source", help="Kafka broker list, or socket host for word_count")
-    parser.add_argument("topic", help="Kafka topic(s), comma separated, or socket port for word_count")
-    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("job", choices=[*KAFKA_JOBS, "word_count", "convert_meter_csv"])
+    parser.add_argument("source", help="Kafka broker list, socket host for word_count, or CSV files for convert_meter_csv")
+    parser.add_argument("topic", help="Kafka topic(s), comma separated, socket port for word_count, or folder for invalid rows for convert_meter_csv")
+    parser.add_argument("--checkpoint", help="checkpoint folder; every streaming job needs one")
     parser.add_argument("--output", help="output folder for jobs that write tables")
     parser.add_argument("--metric", default="Power", help="metric key for meter_report")
+    parser.add_argument("--sql", default=DEFAULT_SQL, help="query of the sql job over each batch's messages, named as {view}")
     parser.add_argument("--starting-offsets", default="latest")
     return parser
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> list:
+    """Start the job's streaming queries and return them; a conversion is done on return and has none."""
+    if args.job == "convert_meter_csv":
+        convert_meter_csv(read_meter_csv(spark, args.source), _output(args), args.topic)
+        return []
+    if not args.checkpoint:
+        raise SystemExit(f"{args.job} needs --checkpoint")
     if args.job == "word_count":
         return [jobs.word_count_job(socket_lines(spark, args.source, int(args.topic)), args.checkpoint)]
     records = kafka_records(spark, args.source, args.topic, args.starting_offsets)
@@ -65,6 +78,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> list:
     if args.job == "ingest":
         out = _output(args)
         return [jobs.ingest_job(records, args.checkpoint, f"{out}/messages", f"{out}/rejects")]
+    if args.job == "sql":
+        return [jobs.sql_job(records, args.checkpoint, args.sql)]
+    if args.job == "schema":
+        return [jobs.schema_job(records, args.checkpoint)]
     if args.job == "latest_per_device":
         return [jobs.latest_per_device_job(records, args.checkpoint, _output(args))]
     return [jobs.dedupe_records_job(records, args.checkpoint, _output(args))]
@@ -79,8 +96,8 @@ def _output(args: argparse.Namespace) -> str:
 def main(argv: list[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"sensorlake-{args.job}").getOrCreate()
-    run(args, spark)
-    spark.streams.awaitAnyTermination()
+    if run(args, spark):
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

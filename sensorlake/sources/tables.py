@@ -59,6 +59,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_meter_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Meter export files as rows of text cells; header rows stay, for the meter operators to drop."""
+    return spark.read.schema(METER_ROW_SCHEMA).csv(path)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -26,6 +26,8 @@ from sensorlake.operators.devices import ingest_rows
 from sensorlake.operators.lines import meter_report
 from sensorlake.operators.messages import RECORD_KEY, parsed_records, rejected_records
 from sensorlake.operators.reassembly import assign_owners
+from sensorlake.operators.schema import schema_report
+from sensorlake.operators.sql import DEFAULT_SQL, message_table, sql_over
 from sensorlake.operators.stats import pearson
 from sensorlake.operators.temperature_monitor import batch_readings
 from sensorlake.functions.times import utc_date
@@ -114,6 +116,28 @@ def vitals_summary_job(records: DataFrame, checkpoint: str, topic: str = "vitals
     return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="vitals_summary")
 
 
+def sql_job(records: DataFrame, checkpoint: str, sql: str = DEFAULT_SQL) -> StreamingQuery:
+    """Print the result of ``sql`` over each batch's decoded messages, which it names as ``{view}``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            print(f"-------- query result: batch {batch_id} --------")
+            print_rows(sql_over(message_table(batch), sql))
+
+    return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="sql")
+
+
+def schema_job(records: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Print every field path, with its type, that each batch's messages have."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            print(f"-------- message fields: batch {batch_id} --------")
+            print_rows(schema_report(batch).orderBy("topic", "path"))
+
+    return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="schema")
+
+
 class AlertPrinter:
     """Per-row sink run on the executors: writes each alert line to the task's error stream.
 

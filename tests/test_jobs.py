@@ -4,7 +4,9 @@ import pytest
 
 from helpers import data_root
 
-from sensorlake.cli import build_parser
+from sensorlake.cli import build_parser, run
+from sensorlake.operators.feeds import read_feed
+from sensorlake.operators.messages import messages
 from sensorlake.sources.tables import stream_table
 from sensorlake.streaming import jobs
 from sensorlake.streaming.sinks import read_log
@@ -57,3 +59,24 @@ def test_command_line_takes_broker_list_and_topic():
         ["meter_report", "b1:9092,b2:9092", "power", "--metric", "Power", "--checkpoint", "/cp"]
     )
     assert (args.source, args.topic, args.metric) == ("b1:9092,b2:9092", "power", "Power")
+
+
+def test_sql_and_schema_of_each_batch(spark, records, tmp_path, capsys):
+    sql = "SELECT topic, count(*) AS n FROM {view} WHERE topic RLIKE '^c.{6}$' GROUP BY topic"
+    _drain(jobs.sql_job(records, str(tmp_path / "a"), sql))
+    _drain(jobs.schema_job(records, str(tmp_path / "b")))
+    out = capsys.readouterr().out
+    stored = messages(spark.read.parquet(f"{data_root()}/sf0.001/sensor_records.parquet"), "climate").count()
+    assert f"query result: batch 0 --------\ntopic | n\nclimate | {stored}\n" in out
+    assert "climate | payload.data.humidity | double" in out
+
+
+def test_meter_csv_files_become_feeds(spark, tmp_path):
+    # Made-up meter rows: a header, a whole row, one with an impossible date.
+    (tmp_path / "export.csv").write_text("ID,CUSTOMER,DATE,HOUR,HUM,TEMP,KW\n1,C1,12/7/2026,5,40,70.5,1.25\n2,C1,13/45/2026,5,40,70,1\n")
+    feed, invalid = str(tmp_path / "feed"), str(tmp_path / "invalid")
+    assert run(build_parser().parse_args(["convert_meter_csv", str(tmp_path / "*.csv"), invalid, "--output", feed]), spark) == []
+    assert {(r.customer_id, r.metric, r.value) for r in read_feed(spark, feed).collect()} == {
+        ("C1", "Power", 1.25), ("C1", "Temperature", 70.5), ("C1", "Humidity", 40.0)
+    }
+    assert spark.read.parquet(invalid).count() == 1
