@@ -1,9 +1,11 @@
 """Decoding broker records into messages, rejects and event times."""
 
 import json
+from collections import Counter
 
 import model
 from helpers import assert_same
+from pyspark.sql import functions as F
 from sensorlake.plans import sensor_queries as q
 
 
@@ -133,9 +135,13 @@ def test_message_count_matches_model(spark, folder):
 
 def test_json_scan_inferred_reads_every_message(spark, folder):
     df = q.json_scan_inferred(spark, folder)
-    expected = len(model.messages(model.load(folder, "sensor_records"), {"patients"}))
-    assert df.count() == expected
-    assert "payload" in df.columns
+    messages = model.messages(model.load(folder, "sensor_records"))
+    expected = Counter(m["topic"] for m in messages)
+    assert {r["topic"]: r["count"] for r in df.groupBy("topic").count().collect()} == expected
+    assert df.select("topic", "partition", "offset", "msg_index").distinct().count() == len(messages)
+    for topic in expected:
+        assert df.filter((F.col("topic") == topic) & F.col("message")[topic].isNotNull()).count() == expected[topic]
+    assert "payload" in df.select("message.patients.*").columns
 
 
 def test_sql_over_messages_runs_user_sql_and_drops_view(spark, folder):
