@@ -222,7 +222,7 @@ def temperature_monitor_job(records: DataFrame, checkpoint: str, output: str, to
             "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
         all_pieces = assign_owners(batch_pieces(lines, previous_tail(spark, tails, batch_id))).persist()
         try:
-            emitted, tail, broken = split_closed(all_pieces, max_tail_lines)
+            emitted, tail, broken = split_closed(all_pieces, max_tail_lines, in_order=True)
             emitted = emitted.persist()
             broken.write.mode("overwrite").parquet(batch_folder(rejects, batch_id))
             per_batch = batch_readings(emitted).agg(

@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 import model
 from helpers import assert_same, spark_rows
+from sensorlake.operators.reassembly import reassemble
 from sensorlake.plans import line_queries, sensor_queries, stream_queries, text_queries
 from sensorlake.sources.tables import stream_table
 from sensorlake.streaming import jobs, transforms
@@ -135,6 +137,27 @@ def test_reassembly_across_batch_cuts_and_restart(spark, folder, tmp_path):
     assert_same(emitted.select(*cols), [r.asDict() for r in want.collect()], cols)
 
 
+@pytest.mark.parametrize("cap", [3, 10_000])
+def test_reassembly_of_batches_in_any_order(spark, tmp_path, cap):
+    """Made-up lines: far-off offsets first, gaps, split lines, strays and a cap that parks most of the tail."""
+    texts = {}
+    for first in range(0, 6000, 60):
+        body = ["[{", f'"a": {first},', '"b": 1', "},{", '"a": 2', "}", "]", "stray", '[{"c": 3}]', "stray"]
+        texts |= {first + i + (i > 4) * (first % 120 == 0): text for i, text in enumerate(body)}
+    rows = [(None, text.encode(), "t", 0, offset, datetime(2024, 1, 1), 0) for offset, text in texts.items()]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    table = spark.createDataFrame(rows, schema)
+    out, tails = str(tmp_path / "out"), str(tmp_path / "tail")
+    write = reassembly_writer(out, tails, cap)
+    for batch, part in enumerate(["offset >= 3000 and offset % 3 = 1", "offset < 3002 and offset % 3 != 1",
+                                  "offset >= 3002 and offset % 3 != 1", "offset < 3000 and offset % 3 = 1"]):
+        write(table.where(part), batch)
+    cols = ["topic", "partition", "first_offset", "msg_index", "last_offset", "message"]
+    got = spark_rows(read_log(spark, out).drop("batch_id").unionByName(flush_tail(spark, tails)), cols)
+    assert sorted(got) == sorted(spark_rows(reassemble(table), cols))
+    assert len(got) == 300
+
+
 def test_ingest_job_is_idempotent_and_complete(spark, folder, tmp_path):
     files, live = _staged(tmp_path, folder, "sensor_records", 3)
     cp, table, rejects = str(tmp_path / "cp"), str(tmp_path / "messages"), str(tmp_path / "rejects")
