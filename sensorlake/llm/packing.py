@@ -1,8 +1,9 @@
 """Packs documents into training sequences of like content, by lexical retrieval.
 
-Documents become token ids and are dealt to shards of even size. A shard holds a
-BM25 inverted index of its documents, weighted by token frequencies over all
-documents. Each seed document opens a sequence and asks the index for the unused
+Documents become token ids and are put in order of their most telling terms, so that
+those which share rare terms stand together; this order is cut into shards of even
+size. A shard holds a BM25 inverted index of its documents, weighted by token
+frequencies over all documents. Each seed document opens a sequence and asks the index for the unused
 documents nearest to it, which fill the sequence in that order. The place that is
 left, where no whole document fits, takes the beginning of the nearest one.
 """
@@ -17,7 +18,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from sensorlake.llm.batches import map_column
@@ -75,6 +76,24 @@ def rarity(tokenized: DataFrame) -> tuple[np.ndarray, int, float]:
     return np.maximum(np.log((many - n + 0.5) / (n + 0.5)), 0), many, length
 
 
+def by_content(tokenized: DataFrame, weights: np.ndarray, most: float) -> DataFrame:
+    """``key``, ``ids`` and ``place``: a document's three most telling terms of a weight up to ``most``, then a digest of its key.
+
+    Documents of like content are near each other in the order of ``place``, and a large
+    group with the same terms can still be divided.
+    """
+    shared = tokenized.sparkSession.sparkContext.broadcast(np.where(weights <= most, weights, 0.0))
+
+    def place(ids: bytes) -> int:
+        terms, n = np.unique(np.frombuffer(ids, "<u2"), return_counts=True)
+        value = shared.value[terms] * n / (n + SATURATION)
+        first, second, third = [*terms[np.argsort(-value, kind="stable")[:3]].tolist(), 0, 0][:3]
+        return first << 47 | second << 31 | third << 15
+
+    placed = map_column(tokenized.withColumn("own", F.col("ids")), "own", ["key", "ids"], lambda rows: {"place": [place(x) for x in rows]}, "place bigint")
+    return placed.withColumn("place", F.col("place") + F.pmod(F.xxhash64("key"), F.lit(1 << 15)))
+
+
 class Index:
     """A BM25 inverted index of some documents: for each token a row with its weight in every document."""
 
@@ -134,26 +153,39 @@ def pack(tokenized: DataFrame, window: int = 2048, least: int = 32, shard: int =
     ``key``, ``start`` (the document's ids before the piece), ``length``, ``ids`` (16 bits
     each), ``doc_tokens``, ``sequence_id`` and ``offset``. Every id lies in one piece. A
     sequence ends up to ``least`` ids short of the window, but for the last one of each
-    shard of about ``shard`` documents. Rows that share a key are documents of their own.
+    shard of ``shard`` documents. Rows that share a key are documents of their own.
     """
     tokenized = tokenized.select(F.col(key).alias("key"), "ids").persist(StorageLevel.DISK_ONLY)
     weights, many, mean = rarity(tokenized)
     shared = tokenized.sparkSession.sparkContext.broadcast(weights)
-    shards = max(1, -(-many // shard))
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key").combine_chunks()
+    def packed(rows: pa.Table, number: int) -> pa.RecordBatch:
         ids = [np.frombuffer(x, "<u2") for x in rows["ids"].to_pylist()]
         place, start, length, sequence, offset = np.array(pack_shard(ids, shared.value, mean, window, least)).T
         return pa.table({
             key: rows["key"].take(pa.array(place)), "start": start, "length": length,
             "ids": pa.array([ids[i][a : a + n].tobytes() for i, a, n in zip(place, start, length)], pa.binary()),
-            "doc_tokens": np.array([len(x) for x in ids])[place], "sequence_id": sequence + (rows["shard"][0].as_py() << 32), "offset": offset,
-        })
+            "doc_tokens": np.array([len(x) for x in ids])[place], "sequence_id": sequence + (number << 32), "offset": offset,
+        }).combine_chunks().to_batches()[0]
 
-    dealt = tokenized.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    def run(batches):
+        number, waiting = TaskContext.get().partitionId() << 16, []
+        for batch in batches:
+            waiting.append(batch)
+            rows = pa.Table.from_batches(waiting)
+            whole = len(rows) // shard * shard
+            for at in range(0, whole, shard):
+                yield packed(rows.slice(at, shard), number)
+                number += 1
+            waiting = rows.slice(whole).to_batches()
+        if waiting:
+            yield packed(pa.Table.from_batches(waiting), number)
+
+    # Terms of fewer documents than a shard holds would scatter what belongs together.
+    most = float(np.log((max(many - shard, 0) + 0.5) / (shard + 0.5))) + 1e-9
+    ordered = by_content(tokenized, weights, most).repartitionByRange("place").sortWithinPartitions("place", "key")
     schema = f"{key} {tokenized.schema['key'].dataType.simpleString()}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return dealt.groupBy("shard").applyInArrow(run, schema)
+    return ordered.select("key", "ids").mapInArrow(run, schema)
 
 
 def checksums(pieces: DataFrame, ids: str = "ids") -> DataFrame:

@@ -57,6 +57,16 @@ def test_packing_keeps_every_token_once(spark):
     assert sum(lengths.values()) / (256 * len(lengths)) > 0.95
 
 
+def test_sequences_hold_documents_of_like_content_from_all_shards(spark):
+    texts = [prose(i, 60, WORDS[i % 8 * 2 :][:2]) for i in range(320)]
+    tokenized = packing.tokenize(documents(spark, texts), definition("byte_bpe_50k.json"), end=1)
+    tokens = {}
+    for piece in packing.pack(tokenized, window=1024, least=8, shard=40).collect():
+        topics = tokens.setdefault(piece.sequence_id, [0] * 8)
+        topics[piece.doc_id % 8] += piece.length
+    assert sum(map(max, tokens.values())) > 0.6 * sum(map(sum, tokens.values()))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = [prose(i, 120) for i in range(12)]
     edited = [" ".join("changed" if j == 7 * i % 120 else w for j, w in enumerate(x.split())) for i, x in enumerate(base)]
