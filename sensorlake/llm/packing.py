@@ -27,7 +27,7 @@ from sensorlake.llm.bpe import byte_letters
 #: How byte-level vocabularies cut a text before merging; white space gives way to a space before the next word.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 PATTERN = WORDS + r"|\s+(?!\S)|\s+"
-#: The same for texts without longer white space, where no looking ahead is needed, which is faster.
+#: The same for texts without longer white space, or two at the end or before a special token, where no looking ahead is needed, which is faster.
 SHORT_PATTERN = WORDS + r"|\s"
 SATURATION, BY_LENGTH = 1.2, 0.75
 
@@ -41,7 +41,8 @@ class ByteCodec:
         special = {x["content"]: x["id"] for x in model["added_tokens"]}
         ranks = {bytes(byte[x] for x in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self.long, self.short = (tiktoken.Encoding("documents", pat_str=x, mergeable_ranks=ranks, special_tokens=special) for x in (PATTERN, SHORT_PATTERN))
-        self.has_long = re.compile(r"\s\s(?:\s|\Z)").search
+        ends = "|".join(["\\Z", *map(re.escape, special)])
+        self.has_long = re.compile(rf"\s\s(?:\s|{ends})").search
 
     def encode(self, text: str) -> bytes:
         own = self.long if self.has_long(text) else self.short

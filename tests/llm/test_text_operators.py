@@ -12,7 +12,7 @@ from sensorlake.llm import bpe, language_id, language_model, near_duplicates, pa
 from sensorlake.llm.labels import sample_keys
 
 WORDS = "the of and river stone glass paper winter lantern harbour violet copper meadow thunder silver orchard".split()
-ODD = [None, "", " ", "\n\n", "Hello  World's it's", "x<|endoftext|>y", "ΑΣ ΣΑΣ", "İstanbul é", "\x1c\x1da", "a" * 3000, "日本語 123 ½", "😀👍🏽 ẞ", "a\t b \n\n\n c  "]
+ODD = [None, "", " ", "\n\n", "Hello  World's it's", "x<|endoftext|>y", "x\n\n<|endoftext|>y", "ΑΣ ΣΑΣ", "İstanbul é", "\x1c\x1da", "a" * 3000, "日本語 123 ½", "😀👍🏽 ẞ", "a\t b \n\n\n c  "]
 
 
 def documents(spark, texts, **columns):
