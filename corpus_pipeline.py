@@ -1,6 +1,6 @@
 """Turns raw documents into packed training sequences, stage by stage.
 
-Toxic documents go first, then those whose language can't be told; of near-duplicates
+Toxic documents go first, then those without a language; of near-duplicates
 one stays; what is left is packed. Each stage takes the documents that the one before
 it kept and, but for the last, returns documents with the same columns.
 """
@@ -35,10 +35,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told: they have letters, and n-grams that one language has more of than others."""
+    """Documents that have a language, however uncertain it is: those without a letter go."""
     filters = language_id.learn(docs.where(remainder("doc_id", 3) != 1))
     found, columns = judged(docs, language_id.predict, filters)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0.5)).select(columns)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,10 +4,12 @@ import hashlib
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sensorlake.llm import bpe, language_id, language_model, near_duplicates, packing, quality, toxicity
 from sensorlake.llm.labels import sample_keys
 
@@ -93,6 +95,14 @@ def test_languages_are_told_apart(spark):
     assert all(r.score > 0.6 for r in rows[:20]) and all(r.score == 0 for r in rows[20:])
 
 
+def test_documents_of_an_uncertain_language_are_kept(spark):
+    texts = [prose(i, 30) if i % 2 else "der und das ist nicht " * 5 for i in range(40)]
+    unlearnt = next(i for i in range(40, 99) if zlib.crc32(str(i).encode()) % 3 == 1)
+    texts += ["12 34"] * (unlearnt - 40) + ["Жжж"]
+    kept = corpus_pipeline.drop_unknown_language(spark, documents(spark, texts, lang=["en" if i % 2 else "de" for i in range(len(texts))]), "")
+    assert sorted(x.doc_id for x in kept.collect()) == [*range(40), unlearnt]
+
+
 def test_toxic_words_and_quality_are_learnt(spark):
     texts = [prose(i, 60) + (" you dreadful gnasher, go " if i % 3 == 0 else " ") + prose(-i, 20) for i in range(240)]
     labels = documents(spark, texts, toxic=[int(i % 3 == 0) for i in range(240)]).select("doc_id", "toxic")
