@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensorlake.llm import bpe, embedding_dedup, language_id, language_model, near_duplicates, packing, quality, toxicity, vector_search
+from sensorlake.llm import alignment, bpe, chunk_bpe, embedding_dedup, language_id, language_model, near_duplicates, packing, quality, toxicity, vector_search, whitening
 from sensorlake.llm.batches import remainder
 
 
@@ -14,12 +14,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer(name: str) -> str:
-    """The definition of a tokenizer in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def tokenizer_file(name: str) -> bytes:
+    """The content of a file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer(name: str) -> str:
+    """The definition of a tokenizer, where it is text."""
+    return tokenizer_file(name).decode()
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, for every document."""
     definition = tokenizer("word_bpe_49k.json")
@@ -86,3 +91,27 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, at a similarity of 0.8 over shingles of five words."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 4 whitened components of every embedding, fitted to the different vectors in steps of a 256th."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def encode_in_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the byte-level ids and of the bytes decoded from them, for every document."""
+    definition = tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = chunk_bpe.decode(chunk_bpe.encode(table(spark, folder, "documents"), definition), definition)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how common their links are."""
+    aligned = alignment.align(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
