@@ -19,8 +19,8 @@ SLICES = 2
 
 
 def whole_numbers(vector: Column, steps: int = 256) -> Column:
-    """Each component as the whole number of ``steps`` of a unit below it."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("double"))
+    """Each component as the whole number of ``steps`` of a unit below it; null for a vector with null or non-finite components."""
+    return F.when(usable(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("double")))
 
 
 def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

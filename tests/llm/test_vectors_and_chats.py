@@ -36,14 +36,14 @@ def test_links_equal_brute_force(spark):
 
 def test_search_equals_brute_force(spark):
     whole = np.floor(vectors() * 256)
-    rows = embeddings(spark, vectors()).where("vec_id < 905").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    rows = embeddings(spark, vectors()).where("vec_id <> 905").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     found = vector_search.search(rows.where("vec_id % 10 = 0"), rows, k=5, size=32).orderBy("query_id", "rank").collect()
     expected = []
     for query in range(0, 120, 10):
         scores = [(-int(whole[query] @ x), i) for i, x in enumerate(whole) if i != query]
         scores.sort()
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
-    assert [r for r in map(tuple, found) if r[2] < 900 and r[0] < 900] == expected
+    assert list(map(tuple, found)) == expected
 
 
 def test_components_of_a_long_chain(spark):
