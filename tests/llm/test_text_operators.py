@@ -86,6 +86,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [r.kept for r in rows] == [i == x for i, x in enumerate(least)]
 
 
+def test_near_duplicates_with_repeated_passages_are_found(spark):
+    """Pairs with a similarity a little over 0.8, one of which repeats half of its text many times."""
+    texts = []
+    for i in range(60):
+        own = [f"{w}{n}" for n, w in enumerate(prose(i, 200).split())]
+        texts += [" ".join(own), " ".join([*own[:100] * 30, *own[100:180]])]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in map(str.split, texts)]
+    close = [i for i in range(0, 120, 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])]
+    found = {r.doc_id: r.class_id for r in rows}
+    assert len(close) == 60 and sum(found[i + 1] == i for i in close) >= 59
+
+
 def test_languages_are_told_apart(spark):
     other = "der und ein stein haus baum winter laterne kupfer wiese donner garten über straße".split()
     texts = [prose(i, 40, other if i % 2 else WORDS) for i in range(60)]
