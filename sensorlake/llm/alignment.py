@@ -99,11 +99,12 @@ def linked_ids(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray,
 def written(ids: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The decimal digits of each id and its separator as bytes one after another, and how many bytes each takes."""
     width = len(str(ids.max(initial=0)))
-    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1) % 10 + ord("0")
-    many = 1 + (ids[:, None] >= 10 ** np.arange(1, width)).sum(axis=1)
-    shown = np.arange(width) >= width - many[:, None]
-    letters = np.hstack([digits, separators[:, None]]).astype(np.uint8)
-    return letters[np.hstack([shown, np.ones((len(ids), 1), bool)])], many + 1
+    letters, shown = np.empty((len(ids), width + 1), np.uint8), np.ones((len(ids), width + 1), bool)
+    letters[:, width] = separators
+    for i, power in enumerate(10 ** np.arange(width - 1, -1, -1)):
+        letters[:, i] = ids // power % 10 + ord("0")
+        shown[:, i] = (ids >= power) | (power == 1)
+    return letters[shown], shown.sum(axis=1)
 
 
 def align_texts(texts: list[str], first: ByteLevel, second: Pieces) -> list[tuple]:
@@ -162,9 +163,9 @@ def align(documents: DataFrame, definition: str, model: bytes, key: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = tokenizers(*shared.value)
-        for batch in batches:
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             at = 0
-            for texts in portions([x or "" for x in batch.column(1).to_pylist()]):
+            for texts in portions([x or "" for x in batch.column(1).to_pylist()], size=250_000):
                 full = [x for x in texts if x]
                 found = iter(align_texts(full, *sides))
                 rows = [next(found) if x else (0, 0, 0, 0, "", [], [], []) for x in texts]
@@ -226,7 +227,7 @@ def hand_back(rows: pa.Table, counts: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def count_links(aligned: DataFrame, parts: int = 16, size: int = 1 << 21, fan_in: int = 64) -> DataFrame:
+def count_links(aligned: DataFrame, parts: int = 16, size: int = 1 << 20, fan_in: int = 64) -> DataFrame:
     """The columns of ``aligned`` but its lists of pairs, and what the pairs' counts over all documents add up to.
 
     A pair's count is the number of rows that link it. ``count_sum`` adds up the count of
