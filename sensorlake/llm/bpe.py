@@ -189,15 +189,18 @@ def codec(definition: str) -> WordCodec:
 
 
 @lru_cache(2)
-def tokens(definition: str) -> dict[int, str]:
-    """The text of each id."""
+def tokens(definition: str) -> np.ndarray:
+    """The text of each id, at its place."""
     model = json.loads(definition)
-    return {i: token for token, i in model["model"]["vocab"].items()} | {x["id"]: x["content"] for x in model["added_tokens"]}
+    texts = {i: token for token, i in model["model"]["vocab"].items()} | {x["id"]: x["content"] for x in model["added_tokens"]}
+    found = np.full(max(texts) + 1, "", object)
+    found[list(texts)] = list(texts.values())
+    return found
 
 
-def decoded(ids: bytes, texts: dict[int, str]) -> str:
+def decoded(ids: bytes, texts: np.ndarray) -> str:
     """The tokens' texts with a space between; a vocabulary of this kind has no other decoder."""
-    return " ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    return " ".join(texts[np.frombuffer(ids, "<u4")])
 
 
 def encode(documents: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,6 +217,17 @@ def encode(documents: DataFrame, definition: str, key: str = "doc_id", text: str
     return map_column(documents, text, [key], run, "ids binary")
 
 
+def encode_and_decode(documents: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """What ``encode`` gives and the ``decoded`` text of these ids, in one pass over the data."""
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+
+    def run(texts: list) -> dict:
+        ids = list(codec(shared.value).encode([x or "" for x in texts]))
+        return {"ids": ids, "decoded": [decoded(x, tokens(shared.value)) for x in ids]}
+
+    return map_column(documents, text, [key], run, "ids binary, decoded string")
+
+
 def decode(encoded: DataFrame, definition: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """``key``, ``ids`` and the ``decoded`` text of every row; null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)

@@ -27,8 +27,7 @@ def tokenizer(name: str) -> str:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, for every document."""
-    definition = tokenizer("word_bpe_49k.json")
-    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), definition), definition)
+    decoded = bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
