@@ -45,6 +45,11 @@ TOPIC_SCHEMAS = {
 }
 
 
+def reading_names(kind: str) -> list[str]:
+    """The readings that a sensor topic's messages declare."""
+    return TOPIC_SCHEMAS[kind]["payload"].dataType["data"].dataType.fieldNames()
+
+
 def decode_with_schema(text: Column, shape: Column, schema: StructType) -> Column:
     """The messages of a record text as an array of structs of the declared schema.
 

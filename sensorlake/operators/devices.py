@@ -95,11 +95,12 @@ def approx_distinct_devices(records: DataFrame, lg_config_k: int = 14) -> DataFr
 
     An HLL sketch per group (relative error about 1.04 / sqrt(2^lg_config_k)),
     merged map-side; small counts are held exactly in the sketch's list mode.
+    A letter goes before each id, as sketches leave empty text out.
     """
     msgs = device_messages(records).withColumn("day", utc_date(F.col("timestamp")))
     return msgs.groupBy("topic", "day").agg(
         F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.col("device_id"), lg_config_k)), F.lit(0)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("d"), "device_id"), lg_config_k)), F.lit(0)
         ).cast("bigint").alias("devices")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.json import field_text, string_field
 from sensorlake.functions.times import parse_event_time
-from sensorlake.operators.messages import messages
+from sensorlake.operators.messages import event_time, messages
 
 MSG = "msg"
 
@@ -85,9 +85,9 @@ def health_transitions(records: DataFrame, topic: str = "health", bucket_seconds
     bucket. Those summary rows grow with the time span, not the data.
     """
     checks = (
-        health_checks(records, topic)
+        health_checks(records, topic, time=event_time(MSG))
         .filter(F.col("device_id").isNotNull() & F.col("status").isNotNull())
-        .withColumn("_et", parse_event_time(F.col("event_time")))
+        .withColumn("_et", F.col("time"))
     )
     bucket = F.coalesce(
         F.floor(F.unix_micros(F.col("_et")) / F.lit(bucket_seconds * 1_000_000)),

@@ -1,7 +1,7 @@
 """Broker records to sensor messages.
 
-A record value holds one JSON object (one message) or a JSON array of
-objects (one message per element). Anything else yields no message and is
+A record value holds one JSON object (one message) or a JSON array (one
+message per object in it). Whatever isn't an object or an array of objects is
 reported by :func:`rejected_records` instead of failing the batch.
 
 Records can be stored more than once (rows equal in topic, partition and
@@ -60,15 +60,17 @@ def parsed_records(records: DataFrame) -> DataFrame:
 def message_elements(parsed: Column, shape: Column) -> Column:
     """The messages of a parsed record as an array of VARIANT objects.
 
-    An object is one message; an array whose elements are all objects gives
-    its elements. Any other value, including an array holding something
-    other than objects, gives null: the record yields no message and is
-    reported by :func:`rejected_records`.
+    An object is one message; an array gives its elements, with null in the
+    place of those that aren't objects. Any other value gives null.
     """
+    objects = F.transform(variant_elements(parsed), lambda e: F.when(is_variant_object(e), e))
+    return F.when(shape == "object", F.array(parsed)).when(shape == "array", objects)
+
+
+def holds_objects_only(parsed: Column, shape: Column) -> Column:
+    """True for a parsed record that is one object or an array of nothing but objects."""
     elements = variant_elements(parsed)
-    return F.when(shape == "object", F.array(parsed)).when(
-        (shape == "array") & F.forall(elements, lambda e: is_variant_object(e)), elements
-    )
+    return F.coalesce((shape == "object") | ((shape == "array") & F.forall(elements, lambda e: is_variant_object(e))), F.lit(False))
 
 
 def explode_messages(records: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def explode_messages(records: DataFrame) -> DataFrame:
     return df.select(
         *cols,
         F.posexplode(message_elements(F.col("parsed"), F.col("shape"))).alias("msg_index", "msg"),
-    )
+    ).filter(F.col("msg").isNotNull())
 
 
 def _groupable(dtype) -> bool:
@@ -150,14 +152,14 @@ def messages(
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Distinct records that yield no message, with their raw text and a reason.
+    """Distinct records that aren't messages alone, with their raw text and a reason.
 
     reason is 'null' for a null value and 'invalid' for text that is not
     exactly one JSON object or array of objects. An empty array is not a
     reject: it is framing with nothing in it.
     """
     df = parsed_records(distinct_records(records.select(*RECORD_KEY, "value")))
-    valid = message_elements(F.col("parsed"), F.col("shape")).isNotNull()
+    valid = holds_objects_only(F.col("parsed"), F.col("shape"))
     reason = F.when(F.col("value").isNull(), F.lit("null")).when(~valid, F.lit("invalid"))
     return (
         df.select(*RECORD_KEY, reason.alias("reason"), F.col("text").alias("raw"))

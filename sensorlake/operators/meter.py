@@ -2,7 +2,8 @@
 
 Every CSV cell arrives as text. Header rows (``DATE`` in the date column)
 can recur anywhere in the concatenated exports and are dropped wherever
-they occur. Cells are trimmed of white space before they are tested.
+they occur. Reports and conversions trim cells of white space before any test;
+the plain scans take only an exact ``DATE`` for a header.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ METRIC_FORMATS = {
 DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 
-def not_header(date: str = "date") -> Column:
-    return ~F.coalesce(trim_white_space(F.col(date)) == F.lit(HEADER_DATE), F.lit(False))
+def is_header(date: Column) -> Column:
+    return F.coalesce(date == F.lit(HEADER_DATE), F.lit(False))
 
 
 def number(cell: Column) -> Column:
@@ -80,7 +81,7 @@ def event_time_text(date: Column, hour: Column, zone_suffix: str = "") -> Column
 
 
 def rows_without_headers(rows: DataFrame) -> DataFrame:
-    return rows.filter(not_header())
+    return rows.filter(~is_header(F.col("date")))
 
 
 def meter_csv_scan(rows: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def meter_event_time(rows: DataFrame) -> DataFrame:
 
 def validated(rows: DataFrame) -> DataFrame:
     """Non-header rows with trimmed cells, parsed fields and a validity flag."""
-    trimmed = rows_without_headers(rows).select(
+    trimmed = rows.filter(~is_header(trim_white_space(F.col("date")))).select(
         *CELLS,
         trim_white_space(F.col("customer_id")).alias("_customer"),
         meter_date(F.col("date")).alias("_day"),
@@ -177,9 +178,13 @@ def meter_feed_messages(
     return readings.withColumn("message", F.to_json(envelope))
 
 
-def invalid_meter_rows(rows: DataFrame) -> DataFrame:
-    """Non-header rows that fail validation, with their raw cells."""
-    return validated(rows).filter(~F.col("_valid")).select(*CELLS)
+def invalid_meter_rows(rows: DataFrame, needs_power: bool = False) -> DataFrame:
+    """Non-header rows that fail validation, with their raw cells.
+
+    ``needs_power`` also takes rows without a number for kW, as :func:`meter_row_quality` does.
+    """
+    valid = F.col("_valid") & F.col("_kw").isNotNull() if needs_power else F.col("_valid")
+    return validated(rows).filter(~valid).select(*CELLS)
 
 
 def meter_row_quality(rows: DataFrame) -> DataFrame:
@@ -190,7 +195,7 @@ def meter_row_quality(rows: DataFrame) -> DataFrame:
     """
     all_rows = rows.select(
         *CELLS,
-        F.when(~not_header(), F.lit("")).otherwise(
+        F.when(is_header(trim_white_space(F.col("date"))), F.lit("")).otherwise(
             F.coalesce(trim_white_space(F.col("customer_id")), F.lit(""))
         ).alias("_who"),
     )

@@ -29,6 +29,7 @@ from sensorlake.operators.ranking import (
     top_k_per_group,
 )
 from sensorlake.operators.stats import (
+    daily_trend,
     describe,
     map_to_long,
     pair_correlations,
@@ -450,7 +451,7 @@ def decode_messages(records: DataFrame, exclude_topics: tuple[str, ...] = ("heal
         "shape",
         "text",
         F.posexplode(message_elements(F.col("parsed"), F.col("shape"))).alias("msg_index", "msg"),
-    )
+    ).filter(F.col("msg").isNotNull())
     data = F.transform_values(
         data_of(numbers_as_strings(F.col("text"))),
         lambda k, v: F.when(v.rlike(r"^[{\[]"), F.element_at(data_of(F.col("text")), k)).otherwise(v),
@@ -546,3 +547,10 @@ def patient_alerts_hourly(records: DataFrame, topic: str = "patients") -> DataFr
         F.count(F.when(flagged, F.lit(1))).alias("flagged"),
         F.count_distinct("guid").alias("distinct_patients"),
     )
+
+
+def vital_sign_trends(records: DataFrame, topic: str = "vitals") -> DataFrame:
+    """Per device and vital sign: how its daily mean changes per day, over all days on record."""
+    read = messages(records, topic, device_id=field_text(MSG, "$.guid"), time=parse_event_time(event_time_text(MSG)), **{x: data_reading(x) for x in VITAL_READINGS})
+    known = read.dropna(subset=["device_id", "time"])
+    return daily_trend(to_long(known, ["device_id", "time"], VITAL_READINGS), ["device_id", "reading"], "time")

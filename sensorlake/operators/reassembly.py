@@ -32,6 +32,8 @@ from sensorlake.operators.messages import RECORD_KEY
 
 PARTITION_KEY = ["topic", "partition"]
 LEAD_SPACE = f"^{WHITE_SPACE}*"
+# The end of one message and the start of the next on the same line, up to its brace.
+BETWEEN_MESSAGES = rf"^{WHITE_SPACE}*\}}{WHITE_SPACE}*,{WHITE_SPACE}*\{{"
 
 
 def _compact(text: Column) -> Column:
@@ -55,12 +57,12 @@ def pieces(lines: DataFrame) -> DataFrame:
     """Split lines into ordered pieces with start and end flags.
 
     ``pos`` orders pieces: offset * 2 plus the piece number, as a line
-    beginning ``},{`` yields two pieces. Narrow: no shuffle.
+    beginning ``},{`` yields two pieces. ``last_pos`` is the last place that a
+    piece takes up: a line of one piece has both of its offset. Narrow: no shuffle.
     """
-    trimmed = F.regexp_replace(F.col("line"), LEAD_SPACE, "")
     split = F.when(
-        F.startswith(trimmed, F.lit("},{")),
-        F.array(F.lit("},"), F.substring(trimmed, 3, 1 << 30)),
+        F.col("line").rlike(BETWEEN_MESSAGES),
+        F.array(F.lit("},"), F.regexp_replace(F.col("line"), BETWEEN_MESSAGES, "{")),
     ).otherwise(F.array(F.col("line")))
     carried = ["_block"] if "_block" in lines.columns else []
     exploded = lines.withColumn("_array_line", _one_line_array(F.col("line"))).select(
@@ -68,17 +70,19 @@ def pieces(lines: DataFrame) -> DataFrame:
         *carried,
         "timestamp",
         "_array_line",
+        F.size(split).alias("_pieces"),
         F.posexplode(split).alias("_piece_no", "piece"),
     )
     head = F.regexp_replace(F.col("piece"), LEAD_SPACE, "")
-    starts = F.startswith(head, F.lit("{")) | F.startswith(head, F.lit("[{"))
-    ends = head.rlike(r"^[\s},]*\][\s,]*$")
+    starts = head.rlike(rf"^(\[{WHITE_SPACE}*)?\{{")
+    ends = F.regexp_replace(head, WHITE_SPACE, "").rlike(r"^[},]*\],*$")
     return exploded.select(
         *RECORD_KEY,
         *carried,
         "timestamp",
         "piece",
         (F.col("offset") * 2 + F.col("_piece_no")).alias("pos"),
+        F.when(F.col("_piece_no") + 1 < F.col("_pieces"), F.col("offset") * 2).otherwise(F.col("offset") * 2 + 1).alias("last_pos"),
         (starts | F.col("_array_line")).alias("is_start"),
         (ends & ~F.col("_array_line")).alias("is_end"),
         F.col("_array_line").alias("is_array_line"),
@@ -90,7 +94,9 @@ def _block(block_size: int) -> Column:
 
 
 def _last_flags(df: DataFrame, flags: dict[str, str], block_size: int) -> DataFrame:
-    """For each ``out: flag``, add ``out``: the largest ``pos`` at or before the row where ``flag`` holds.
+    """For each ``out: flag``, add ``out``: the largest ``pos`` where ``flag`` holds.
+
+    Starts count from their own row on, ends from the next.
 
     Rows are clustered by (topic, partition, offset block). Within a block a
     running ``max`` over one window gives the answer; the block's overall
@@ -100,9 +106,9 @@ def _last_flags(df: DataFrame, flags: dict[str, str], block_size: int) -> DataFr
     if "_block" not in df.columns:
         df = df.withColumn("_block", _block(block_size))
     block = Window.partitionBy(*PARTITION_KEY, "_block")
-    running = block.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     for out, flag in flags.items():
         marked = F.when(F.col(flag), F.col("pos"))
+        running = block.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1 if flag == "is_end" else 0)
         df = df.withColumn(f"_here_{out}", F.max(marked).over(running)).withColumn(
             f"_block_{out}", F.max(marked).over(block)
         )
@@ -135,9 +141,7 @@ def assign_pieces(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
 def assign_owners(p: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Add ``owner`` to pieces made by :func:`pieces` (see :func:`assign_pieces`)."""
     p = _last_flags(p, {"_start": "is_start", "_end": "is_end"}, block_size)
-    closed = F.col("_end").isNotNull() & (F.col("_end") >= F.col("_start")) & (
-        F.col("_end") < F.col("pos")
-    )
+    closed = F.col("_end").isNotNull() & (F.col("_end") >= F.col("_start"))
     owner = F.when(F.col("_start").isNotNull() & ~closed, F.col("_start"))
     return p.withColumn("owner", owner).drop("_start", "_end")
 
@@ -148,6 +152,11 @@ def _message_text(pieces_text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(compact, r"^\[", ""), r"[,\]]+$", "")
 
 
+def message_texts(text: Column, one_line_array: Column) -> Column:
+    """The messages that a group of lines holds, as JSON text: each element of a one-line array, else one."""
+    return F.when(one_line_array, F.from_json(_compact(text), "array<string>")).otherwise(F.array(_message_text(text)))
+
+
 def _distinct_lines(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Each stored line once, clustered by (topic, partition, offset block).
 
@@ -165,7 +174,7 @@ def _distinct_lines(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
     )
 
 
-def _is_whole(message: Column) -> Column:
+def is_whole(message: Column) -> Column:
     return F.coalesce(
         F.try_parse_json(message).isNotNull() & (single_value_shape(message) == "object"),
         F.lit(False),
@@ -233,7 +242,7 @@ def reassemble(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
     from_arrays, from_lines = _assemble(assigned)
     return (
         from_arrays.unionByName(from_lines)
-        .filter(_is_whole(F.col("message")))
+        .filter(is_whole(F.col("message")))
         .drop("owner")
     )
 
@@ -249,7 +258,7 @@ def unassembled_fragments(lines: DataFrame, block_size: int = 100_000) -> DataFr
     from_arrays, from_lines = _assemble(assigned)
     counted_owners = (
         from_arrays.unionByName(from_lines)
-        .filter(_is_whole(F.col("message")))
+        .filter(is_whole(F.col("message")))
         .select(*PARTITION_KEY, "owner")
         .distinct()
     )

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.json import numeric_fields
+from sensorlake.functions.json import field_text, numeric_fields, reading
+from sensorlake.functions.schemas import reading_names
 from sensorlake.operators.devices import device_id, readings_object
 from sensorlake.operators.messages import MESSAGE_KEY, event_time, event_time_text, messages
 
@@ -35,6 +36,30 @@ def message_table(records: DataFrame) -> DataFrame:
     ).select(*MESSAGE_KEY, F.col("timestamp").alias("broker_time"), "device_id", "event_time_text", "event_time", "readings")
 
 
+def nested_messages(records: DataFrame, topic: str, kind: str | None = None) -> DataFrame:
+    """The messages of a topic as users write SQL on them: the envelope's fields, with readings as numbers under ``payload.data``.
+
+    ``kind`` names the declared kind of message, if the topic has another name.
+    """
+    parts = [*MESSAGE_KEY, "timestamp"]
+    data = {x: reading("msg", f"$.payload.data.{x}") for x in reading_names(kind or topic)}
+    fields = {
+        "guid": field_text("msg", "$.guid"), "destination": field_text("msg", "$.destination"), "eventTime": event_time_text("msg"),
+        "payload": F.struct(field_text("msg", "$.payload.format").alias("format"), F.struct(*(x.alias(name) for name, x in data.items())).alias("data")),
+    }
+    return messages(records, topic, **fields).select(*parts, *fields)
+
+
+def sql_on_view(df: DataFrame, sql: str, view: str = "messages") -> DataFrame:
+    """The result of ``sql``, any text that runs unchanged, over ``df`` as a view, which is dropped again."""
+    spark = df.sparkSession
+    df.createOrReplaceTempView(view)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def sql_over(df: DataFrame, sql: str, view: str | None = None) -> DataFrame:
     """Register ``df`` as a temporary view, run ``sql`` over it and drop the view.
 
@@ -43,11 +68,4 @@ def sql_over(df: DataFrame, sql: str, view: str | None = None) -> DataFrame:
     name, a unique one is taken so concurrent batches do not collide.
     """
     name = view or f"messages_{uuid.uuid4().hex}"
-    spark = df.sparkSession
-    df.createOrReplaceTempView(name)
-    try:
-        result = spark.sql(sql.replace("{view}", name))
-        result.schema  # analyse now, while the view is registered
-    finally:
-        spark.catalog.dropTempView(name)
-    return result
+    return sql_on_view(df, sql.replace("{view}", name), name)

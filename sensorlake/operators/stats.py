@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import utc_date
+
 
 def to_long(df: DataFrame, id_cols: Sequence[str], readings: Sequence[str]) -> DataFrame:
     """One row per id and reading name: ``reading`` and ``value``."""
@@ -125,3 +127,20 @@ def running_aggregate(
         )
     drop = ["_bucket", *[f"_off_{c}" for c in sums], *[f"_offm_{c}" for c in maxes]]
     return out.drop(*drop)
+
+
+def daily_trend(readings: DataFrame, keys: Sequence[str], time: str, value: str = "value") -> DataFrame:
+    """n, days, first and last day, and the least-squares slope of the daily mean per calendar day.
+
+    Readings are averaged per UTC day first, so that every day weighs the same and a
+    key with very many readings is down to one row a day. The slope is null for less
+    than two days, and 0 when below 1e-9 in size.
+    """
+    daily = readings.where(F.col(value).isNotNull()).groupBy(*keys, utc_date(F.col(time)).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean")
+    )
+    slope = F.regr_slope("mean", F.unix_date("day"))
+    return daily.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.when(F.count(F.lit(1)) > 1, F.when(F.abs(slope) < 1e-9, 0.0).otherwise(slope)).alias("slope"),
+    )

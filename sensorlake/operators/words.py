@@ -40,3 +40,31 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word").asc()))
     return top.select(rank.cast("int").alias("rank"), "word", F.col("count").alias("estimate"))
+
+
+def words_per_bucket(lines: DataFrame, gap_seconds: int = 60, time_col: str = "received") -> DataFrame:
+    """Per bucket of ``gap_seconds`` and word: the count, and the first and last arrival of its lines.
+
+    Lines in one bucket are less than the gap apart, so they belong to one session. The
+    counts can be kept on a stream, whatever order the lines arrive in.
+    """
+    bucketed = lines.withColumn("bucket", interval_start(F.col(time_col), gap_seconds))
+    return words(bucketed, "bucket", time_col).groupBy("bucket", "word").agg(
+        F.count(F.lit(1)).alias("count"), F.min(time_col).alias("first"), F.max(time_col).alias("last")
+    )
+
+
+def session_word_counts(buckets: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Word counts per session, from :func:`words_per_bucket`: a session ends where no line comes for ``gap_seconds``.
+
+    Only one row for each bucket of time is put in order, however many lines it has.
+    """
+    order = Window.orderBy("bucket")
+    times = buckets.groupBy("bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) >= gap_seconds * 1_000_000
+    sessions = times.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    bounds = sessions.groupBy("session").agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"))
+    counts = buckets.join(sessions.select("bucket", "session"), "bucket").groupBy("session", "word").agg(F.sum("count").alias("count"))
+    return counts.join(bounds, "session").select("session_start", "session_end", "word", "count")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators import feeds
 from sensorlake.operators import lines as line_ops
 from sensorlake.operators.reassembly import reassemble, unassembled_fragments
 from sensorlake.operators.temperature_monitor import monitor_batches
@@ -70,3 +71,8 @@ def unassembled_lines(spark: SparkSession, folder: str) -> DataFrame:
 def temperature_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`sensorlake.operators.temperature_monitor.monitor_batches`."""
     return monitor_batches(_lines(spark, folder).filter(F.col("topic") == "temperature"))
+
+
+def rejoin_meter_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.feeds.meter_hours`."""
+    return feeds.meter_hours(read_table(spark, folder, TABLE))

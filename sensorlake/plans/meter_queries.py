@@ -45,5 +45,5 @@ def meter_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_meter_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`sensorlake.operators.meter.invalid_meter_rows`."""
-    return meter.invalid_meter_rows(_rows(spark, folder))
+    """The rows that :func:`meter_row_quality` counts as invalid, with their raw cells."""
+    return meter.invalid_meter_rows(_rows(spark, folder), needs_power=True)

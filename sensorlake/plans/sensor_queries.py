@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import devices, health, models, readings, schema
+from sensorlake.operators import devices, health, models, readings, runs, schema
 from sensorlake.operators.messages import rejected_records
 from sensorlake.operators.sql import DEFAULT_SQL, message_table, sql_over
 from sensorlake.sources.tables import read_table
@@ -214,3 +214,18 @@ def patient_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def health_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`sensorlake.operators.models.health_risk_model`."""
     return models.health_risk_model(_records(spark, folder))
+
+
+def device_state_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.runs.device_state_changes`."""
+    return runs.device_state_changes(_records(spark, folder))
+
+
+def device_failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.runs.failure_episodes`; reads ``status_records``."""
+    return runs.failure_episodes(read_table(spark, folder, "status_records"))
+
+
+def vital_sign_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.readings.vital_sign_trends`."""
+    return readings.vital_sign_trends(_records(spark, folder))

@@ -47,6 +47,7 @@ SCHEMAS = {
     "line_records": RECORD_SCHEMA,
     "meter_rows": METER_ROW_SCHEMA,
     "socket_lines": SOCKET_LINE_SCHEMA,
+    "status_records": RECORD_SCHEMA,
 }
 
 
@@ -60,8 +61,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_meter_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Meter export files as rows of text cells; header rows stay, for the meter operators to drop."""
-    return spark.read.schema(METER_ROW_SCHEMA).csv(path)
+    """Meter export files as rows of text cells; header rows stay, for the meter operators to drop.
+
+    Cells in quotes may hold commas, line breaks and doubled quotes.
+    """
+    return spark.read.schema(METER_ROW_SCHEMA).option("multiLine", True).option("escape", '"').csv(path)
 
 
 def stream_table(

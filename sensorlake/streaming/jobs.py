@@ -26,12 +26,12 @@ from sensorlake.operators.devices import ingest_rows
 from sensorlake.operators.lines import meter_report
 from sensorlake.operators.messages import RECORD_KEY, parsed_records, rejected_records
 from sensorlake.operators.reassembly import assign_owners
-from sensorlake.operators.schema import schema_report
-from sensorlake.operators.sql import DEFAULT_SQL, message_table, sql_over
 from sensorlake.operators.stats import pearson
 from sensorlake.operators.temperature_monitor import batch_readings
 from sensorlake.functions.times import utc_date
 from sensorlake.streaming import transforms
+from sensorlake.streaming.batch_reports import schema_writer, sql_writer
+from sensorlake.streaming.line_messages import line_groups, message_writer
 from sensorlake.streaming.reassembly import batch_pieces, previous_tail, split_closed
 from sensorlake.streaming.runner import start
 from sensorlake.streaming.sinks import batch_folder, idempotent_writer, preview_writer, print_rows
@@ -116,32 +116,21 @@ def vitals_summary_job(records: DataFrame, checkpoint: str, topic: str = "vitals
     return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="vitals_summary")
 
 
-def sql_job(records: DataFrame, checkpoint: str, sql: str = DEFAULT_SQL) -> StreamingQuery:
-    """Print the result of ``sql`` over each batch's decoded messages, which it names as ``{view}``."""
+def sql_job(records: DataFrame, checkpoint: str, sql: str, topic: str, kind: str | None = None, output: str | None = None) -> StreamingQuery:
+    """Run a user's SQL text, unchanged, on every batch's messages of a topic (the view ``messages``); print or keep its rows."""
+    return start(records, checkpoint, for_each_batch=sql_writer(sql, topic, kind, output), processing_time="2 seconds", name="sql")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            print(f"-------- query result: batch {batch_id} --------")
-            print_rows(sql_over(message_table(batch), sql))
-
-    return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="sql")
-
-
-def schema_job(records: DataFrame, checkpoint: str) -> StreamingQuery:
-    """Print every field path, with its type, that each batch's messages have."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            print(f"-------- message fields: batch {batch_id} --------")
-            print_rows(schema_report(batch).orderBy("topic", "path"))
 
-    return start(records, checkpoint, for_each_batch=process, processing_time="2 seconds", name="schema")
+def schema_job(records: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
+    """Print every field path that each batch's messages have, with its type and whether it is new, and keep all in ``output``."""
+    writer = schema_writer(f"{output}/fields", f"{output}/seen", show=True)
+    return start(records, checkpoint, for_each_batch=writer, processing_time="2 seconds", name="schema")
 
 
 class AlertPrinter:
     """Per-row sink run on the executors: writes each alert line to the task's error stream.
 
-    Replace ``deliver`` to send alerts elsewhere (mail, a pager, a queue).
+    A subclass with another ``deliver`` sends alerts elsewhere (mail, a pager, a queue).
     """
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
@@ -157,12 +146,15 @@ class AlertPrinter:
         return None
 
 
-def health_alerts_job(records: DataFrame, checkpoint: str, topic: str = "health") -> StreamingQuery:
-    """Deliver one alert per unhealthy health check to the per-row sink."""
-    alerts = transforms.health_alert_stream(records, topic)
+def health_alerts_job(records: DataFrame, checkpoint: str, topic: str = "health", dedupe: bool = True, sink: AlertPrinter | None = None) -> StreamingQuery:
+    """Deliver one alert per unhealthy health check to the per-row sink.
+
+    ``dedupe`` may be False for records that can't repeat, such as those made of lines.
+    """
+    alerts = transforms.health_alert_stream(records, topic, dedupe)
     return (
         alerts.writeStream.option("checkpointLocation", checkpoint)
-        .foreach(AlertPrinter())
+        .foreach(sink or AlertPrinter())
         .queryName("health_alerts")
         .start()
     )
@@ -284,6 +276,11 @@ def ingest_job(records: DataFrame, checkpoint: str, table: str, rejects: str) ->
     return start(transforms.distinct_record_stream(records), checkpoint, for_each_batch=process, name="ingest")
 
 
+def ingest_lines_job(lines: DataFrame, checkpoint: str, table: str, rejects: str) -> StreamingQuery:
+    """Write the messages of producers that send JSON a line at a time to one typed table; lines without a message aside."""
+    return start(line_groups(lines, in_order=True), checkpoint, for_each_batch=message_writer(table, rejects), name="ingest_lines")
+
+
 def latest_per_device_job(records: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
     """Upsert each device's newest message into a device state log (read with ``latest_per_key``)."""
     return start(transforms.latest_per_device(records), checkpoint, "update",

@@ -48,7 +48,7 @@ from sensorlake.operators.reassembly import (
     _assemble,
     _block,
     _distinct_lines,
-    _is_whole,
+    is_whole,
     assign_owners,
     pieces,
 )
@@ -195,8 +195,8 @@ def split_closed(
     closed = from_arrays.unionByName(from_lines).join(
         done.select(*PARTITION_KEY, "owner"), [*PARTITION_KEY, "owner"], "left_semi"
     )
-    emitted = closed.filter(_is_whole(F.col("message"))).select(*OUTPUT_COLUMNS)
-    broken = closed.filter(~_is_whole(F.col("message"))).select(*OUTPUT_COLUMNS)
+    emitted = closed.filter(is_whole(F.col("message"))).select(*OUTPUT_COLUMNS)
+    broken = closed.filter(~is_whole(F.col("message"))).select(*OUTPUT_COLUMNS)
 
     unfinished = (
         present.filter(F.col("owner").isNotNull())
@@ -242,6 +242,6 @@ def flush_tail(spark: SparkSession, tail_root: str) -> DataFrame:
     from_arrays, from_lines = _assemble(assign_owners(left).filter(F.col("settled_upto").isNull()))
     return (
         from_arrays.unionByName(from_lines)
-        .filter(_is_whole(F.col("message")))
+        .filter(is_whole(F.col("message")))
         .select(*OUTPUT_COLUMNS)
     )

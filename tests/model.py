@@ -55,11 +55,13 @@ def messages(rows: list[dict], topics=None) -> list[dict]:
     for r in distinct_records(rows):
         if topics is not None and r["topic"] not in topics:
             continue
-        status, msgs = parse_value(r["value"])
-        if status != "ok":
+        try:
+            value = json.loads((r["value"] or b"").decode("utf-8"))
+        except ValueError:
             continue
-        for i, m in enumerate(msgs):
-            out.append({**r, "msg_index": i, "msg": m})
+        for i, m in enumerate(value if isinstance(value, list) else [value]):
+            if isinstance(m, dict):
+                out.append({**r, "msg_index": i, "msg": m})
     return out
 
 

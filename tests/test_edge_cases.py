@@ -71,7 +71,7 @@ def test_rejects_and_arrays(spark):
     assert rejected == {0: "invalid", 1: "invalid", 3: "invalid", 5: "null", 6: "invalid", 7: "invalid",
                         8: "invalid", 11: "invalid"}
     msgs = {(r.offset, r.msg_index): r.g for r in messages(recs, None, g=F.try_variant_get("msg", "$.guid", "string")).collect()}
-    assert msgs == {(2, 0): None, (9, 0): "a", (9, 1): "b", (10, 0): "c"}
+    assert msgs == {(2, 0): None, (9, 0): "a", (9, 1): "b", (10, 0): "c", (11, 0): "d"}
 
 
 def test_copies_of_a_record_count_once(spark):

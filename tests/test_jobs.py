@@ -62,13 +62,13 @@ def test_command_line_takes_broker_list_and_topic():
 
 
 def test_sql_and_schema_of_each_batch(spark, records, tmp_path, capsys):
-    sql = "SELECT topic, count(*) AS n FROM {view} WHERE topic RLIKE '^c.{6}$' GROUP BY topic"
-    _drain(jobs.sql_job(records, str(tmp_path / "a"), sql))
-    _drain(jobs.schema_job(records, str(tmp_path / "b")))
+    sql = "SELECT topic, count(*) AS n FROM messages WHERE topic RLIKE '^c.{6}$' GROUP BY topic"
+    _drain(jobs.sql_job(records, str(tmp_path / "a"), sql, "climate"))
+    _drain(jobs.schema_job(records, str(tmp_path / "b"), str(tmp_path / "fields")))
     out = capsys.readouterr().out
     stored = messages(spark.read.parquet(f"{data_root()}/sf0.001/sensor_records.parquet"), "climate").count()
     assert f"query result: batch 0 --------\ntopic | n\nclimate | {stored}\n" in out
-    assert "climate | payload.data.humidity | double" in out
+    assert any(x.startswith("climate | 2026-") and x.endswith("True") and "| payload.data.humidity | double |" in x for x in out.splitlines())
 
 
 def test_meter_csv_files_become_feeds(spark, tmp_path):
