@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import devices, health, models, readings, runs, schema
+from sensorlake.operators import contacts, devices, health, models, readings, runs, schema
 from sensorlake.operators.messages import rejected_records
 from sensorlake.operators.sql import DEFAULT_SQL, message_table, sql_over
 from sensorlake.sources.tables import read_table
@@ -229,3 +229,8 @@ def device_failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def vital_sign_trends(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`sensorlake.operators.readings.vital_sign_trends`."""
     return readings.vital_sign_trends(_records(spark, folder))
+
+
+def patient_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`sensorlake.operators.contacts.patient_contacts`."""
+    return contacts.patient_contacts(_records(spark, folder))

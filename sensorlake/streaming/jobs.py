@@ -31,6 +31,7 @@ from sensorlake.operators.temperature_monitor import batch_readings
 from sensorlake.functions.times import utc_date
 from sensorlake.streaming import transforms
 from sensorlake.streaming.batch_reports import schema_writer, sql_writer
+from sensorlake.streaming.keyed_table import merge_writer
 from sensorlake.streaming.line_messages import line_groups, message_writer
 from sensorlake.streaming.reassembly import batch_pieces, previous_tail, split_closed
 from sensorlake.streaming.runner import start
@@ -282,9 +283,9 @@ def ingest_lines_job(lines: DataFrame, checkpoint: str, table: str, rejects: str
 
 
 def latest_per_device_job(records: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
-    """Upsert each device's newest message into a device state log (read with ``latest_per_key``)."""
+    """Merge each device's newest message into a table with one row per device (see ``read_keyed_table``)."""
     return start(transforms.latest_per_device(records), checkpoint, "update",
-                 for_each_batch=idempotent_writer(table), name="latest_per_device")
+                 for_each_batch=merge_writer(table, "device_id", "order_key"), name="latest_per_device")
 
 
 def dedupe_records_job(records: DataFrame, checkpoint: str, table: str) -> StreamingQuery:

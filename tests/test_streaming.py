@@ -16,9 +16,10 @@ from sensorlake.operators.reassembly import reassemble
 from sensorlake.plans import line_queries, sensor_queries, stream_queries, text_queries
 from sensorlake.sources.tables import stream_table
 from sensorlake.streaming import jobs, transforms
+from sensorlake.streaming.keyed_table import merge_writer, read_keyed_table
 from sensorlake.streaming.reassembly import flush_tail, reassembled_stream, reassembly_writer
 from sensorlake.streaming.runner import run_until_caught_up, start
-from sensorlake.streaming.sinks import idempotent_writer, latest_batch, latest_per_key, read_log
+from sensorlake.streaming.sinks import idempotent_writer, latest_batch, read_log
 
 
 def test_stream_queries_equal_stored_queries(spark, folder):
@@ -189,11 +190,22 @@ def test_latest_per_device_job_upserts(spark, folder, tmp_path):
         query = jobs.latest_per_device_job(records, cp, table)
         query.processAllAvailable()
         query.stop()
-    got = latest_per_key(read_log(spark, table), ["device_id"]).drop("order_key")
+    got = read_keyed_table(spark, table).drop("order_key")
     want = sensor_queries.latest_reading_per_device(spark, folder)
     assert_same(got.select(*want.columns), [r.asDict() for r in want.collect()])
 
 
+def test_repeated_and_late_batches_leave_the_keyed_table_right(spark, tmp_path):
+    """Made-up rows: the second batch brings an older value, the third is written twice."""
+    table = str(tmp_path / "table")
+    write = merge_writer(table, "id", "at", buckets=3)
+    for batch, rows in enumerate([[(i, 5, "a") for i in range(9)], [(1, 3, "old"), (2, 7, "b")], [(2, 8, "c"), (20, 1, "d")], []]):
+        for _ in range(1 + (batch == 2)):
+            write(spark.createDataFrame(rows, "id int, at int, value string"), batch)
+    found = {r.id: r.value for r in read_keyed_table(spark, table).collect()}
+    assert found == {i: "a" for i in range(9)} | {2: "c", 20: "d"} and read_keyed_table(spark, table).count() == 10
+
+
 def test_latest_batch_reads_newest_only(spark, tmp_path):
     path = str(tmp_path / "log")
     for batch_id, value in ((0, 1.0), (1, 5.0), (2, 7.0)):
