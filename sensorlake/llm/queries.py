@@ -76,7 +76,7 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model learnt from six sevenths of them."""
     documents = table(spark, folder, "documents")
     held_out = remainder("doc_id", 7) == 2
-    scored = language_model.score(documents, documents.where(~held_out))
+    scored = language_model.score(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

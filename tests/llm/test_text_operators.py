@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -131,11 +132,9 @@ def test_toxic_words_and_quality_are_learnt(spark):
     assert [r.score >= 0.7 for r in rows[:60]] == [i % 4 != 0 for i in range(60)]
 
 
-def test_language_model_is_normalised_and_beats_counts(spark):
-    table = language_model.train(np.random.default_rng(0).poisson(3, (20, 20)).astype(float))
-    assert np.allclose(np.exp(table).sum(axis=1), 1)
+def test_language_model_counts_and_beats_counts(spark):
     texts = [" ".join(x for w in random.Random(i).choices(WORDS, k=40) for x in (w, w + "s")) for i in range(80)]
-    rows = language_model.score(documents(spark, [*texts, None, "unseen"]), documents(spark, texts[:60])).orderBy("doc_id").collect()
+    rows = language_model.score(documents(spark, [*texts, None, "unseen"]), F.col("doc_id") < 60).orderBy("doc_id").collect()
     known = {}
     for text in texts[:60]:
         for token in [*text.lower().split(), None]:
@@ -148,6 +147,30 @@ def test_language_model_is_normalised_and_beats_counts(spark):
     assert sum(r.score for r in rows[60:80]) > sum(r.base_score for r in rows[60:80])
 
 
+def test_language_model_is_normalised_and_adds_up(spark):
+    """More kinds of tokens than are classes of their own, in pairs that always follow each other."""
+    chosen = random.Random(5)
+    texts = [" ".join(f"w{n} next{n}" for n in chosen.choices(range(700), weights=range(700, 0, -1), k=60)) for _ in range(300)]
+    table = documents(spark, [*texts, "new words"]).select(F.col("doc_id").alias("key"), "text", (F.col("doc_id") < 250).alias("learn"))
+    known = language_model.vocabulary(language_model.count_tokens(table.where("learn")), most=1000)
+    placed = language_model.place_tokens(table, known, "key", "text", "learn")
+    model = language_model.fit(placed.where("learn"), known.counts)
+    every = np.arange(-1, len(known.counts))
+    assert len(every) > language_model.FREQUENT + 200
+    for previous in (-1, 0, 511, 512, len(every) - 2):
+        assert math.isclose(np.exp(model.score(np.full(len(every), previous), every)).sum(), 1, rel_tol=1e-4)
+
+    rows = language_model.score(table, F.col("learn"), key="key").orderBy("key").collect()
+    known = language_model.vocabulary(language_model.count_tokens(table.where("learn")))
+    model = language_model.fit(language_model.place_tokens(table, known, "key", "text", "learn").where("learn"), known.counts)
+    for row, text in zip(rows, [*texts, "new words"], strict=True):
+        places = [int(x) if x < 1 << 63 else -1 for x in map(known.places.__getitem__, language_model.tokens(text))]
+        steps = model.score(np.array([places[-1], *places[:-1]]), np.array(places)) / math.log(10)
+        assert math.isclose(row.score, steps.sum() + places.count(-1) * math.log10(known.unseen), rel_tol=1e-3)
+    assert sum(r.score for r in rows[250:300]) > sum(r.base_score for r in rows[250:300])
+    assert language_model.score(table.limit(0), F.col("learn"), key="key").collect() == []
+
+
 def test_words_of_any_length_take_their_merges_in_rank_order():
     merges = bpe.MergeRanks([["a", "b"], ["ab", "ab"], ["b", "a"]], {"a": 0, "b": 1, "ab": 2, "abab": 3, "ba": 4})
     found = bpe.merge_words(np.array([[0, 1, 0, 1, 0], [1, 0, 1, -1, -1], [1, 0, -1, -1, -1]]), merges)
