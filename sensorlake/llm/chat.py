@@ -34,13 +34,20 @@ def text_part(text: Column) -> Column:
 
 
 def written(parts: Column) -> Column:
-    """The parts in order: texts escaped, others as placeholders; a kind that isn't known counts as a document."""
+    """The parts in order: texts escaped, others as placeholders; a kind that isn't known counts as a document.
+
+    Where ``<`` ends one text and ``|`` begins the next, the rule for ``<|`` holds across them.
+    """
     def write(part: Column) -> Column:
         return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
             F.concat(F.lit("<|"), F.when(part["kind"].isin(*TOKENS), part["kind"]).otherwise("document"), F.lit("|>"))
         )
 
-    return F.coalesce(F.array_join(F.transform(parts, write), ""), F.lit(""))
+    def add(text: Column, part: Column) -> Column:
+        between = F.when(F.endswith(text, F.lit("<")) & F.startswith(part, F.lit("|")), "|").otherwise("")
+        return F.concat(text, between, part)
+
+    return F.coalesce(F.aggregate(F.transform(parts, write), F.lit(""), add), F.lit(""))
 
 
 def attached(parts: Column) -> Column:
