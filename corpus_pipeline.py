@@ -42,9 +42,12 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each class of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """The document with the least id of each class of near-duplicates.
+
+    Rows that share an id count as one document; those without an id all stay.
+    """
+    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"))
+    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
