@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sensorlake.llm.batches import Remembered, map_column
@@ -35,7 +36,7 @@ GROUP = 256
 NOISE = 20
 END = b""
 NO_PLACE = np.uint64(1 << 63)
-SHARDS = 16
+SHARDS, FAN_IN = 16, 64
 
 
 def token_code(token: bytes) -> int:
@@ -197,8 +198,8 @@ def train(pairs: np.ndarray, steps: int = 250, rate: float = 0.03, seed: int = 1
 def sum_neighbours(placed: DataFrame, size: int, after: np.ndarray, before: np.ndarray) -> np.ndarray:
     """For each place, the sum of ``after`` over the classes that follow it and of ``before`` over those it follows.
 
-    Each task adds up its texts; the sums meet in ``SHARDS`` parts of the vocabulary, so
-    the driver gets one row of numbers for each token with vectors.
+    Each task adds up its texts. The sums meet in ``SHARDS`` parts of the vocabulary,
+    those of ``FAN_IN`` tasks at a time, so the driver gets one row of numbers for each token with vectors.
     """
     shared, part = placed.sparkSession.sparkContext.broadcast((after, before)), -(-size // SHARDS)
 
@@ -212,14 +213,21 @@ def sum_neighbours(placed: DataFrame, size: int, after: np.ndarray, before: np.n
                     order = held[np.argsort(place[held], kind="stable")]
                     new = np.flatnonzero(np.diff(place[order], prepend=-1))
                     sums[place[order[new]], side * WIDTH : (side + 1) * WIDTH] += np.add.reduceat(shared.value[side][classes(other[order])], new)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), pa.array([x.tobytes() for x in np.split(sums, SHARDS)], pa.binary())], names=["shard", "sums"])
+        task = pa.array([TaskContext.get().partitionId()] * SHARDS, pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(range(SHARDS), pa.int32()), task, pa.array([x.tobytes() for x in np.split(sums, SHARDS)], pa.binary())], names=["shard", "task", "sums"])
 
     def add(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in rows["sums"])
-        return pa.table({"shard": rows["shard"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    schema = "shard int, sums binary"
-    found = {r.shard: r.sums for r in placed.select("places").mapInArrow(run, schema).groupBy("shard").applyInArrow(add, schema).collect()}
+        return pa.table({"shard": rows["shard"][:1], "task": rows["task"][:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    schema, tasks = "shard int, task bigint, sums binary", placed.rdd.getNumPartitions()
+    parts = placed.select("places").mapInArrow(run, schema)
+    while True:
+        tasks = -(-tasks // FAN_IN)
+        parts = parts.withColumn("task", F.floor(F.col("task") / FAN_IN)).groupBy("shard", "task").applyInArrow(add, schema)
+        if tasks <= 1:
+            break
+    found = {r.shard: r.sums for r in parts.collect()}
     every = b"".join(found.get(i, bytes(4 * part * 2 * WIDTH)) for i in range(SHARDS))
     return np.frombuffer(every, np.float32).reshape(-1, 2 * WIDTH)[:size].astype(float)
 
