@@ -2,9 +2,8 @@
 
 Lineage is cut with ``DataFrame.checkpoint`` into the shared folder the
 cluster names in ``spark.checkpoint.dir``; results written there survive the
-loss of an executor. Without that setting the session's warehouse folder is
-used, which a cluster keeps on shared storage; no machine-local temporary
-folder is ever chosen here.
+loss of an executor. A cluster has to name one. On a single machine the session's
+warehouse folder serves without that setting.
 """
 
 from __future__ import annotations
@@ -18,9 +17,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Taken from the SparkContext, else from ``spark.checkpoint.dir``. When
-    neither is set, a ``_checkpoints`` folder under the session's warehouse
-    folder (``spark.sql.warehouse.dir``, shared storage on a cluster) is
-    used and registered with the SparkContext.
+    neither is set and Spark runs on one machine, a ``_checkpoints`` folder under the
+    session's warehouse folder is used and registered with the SparkContext.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,6 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir"
     )
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
