@@ -4,8 +4,8 @@ Each constant is a complete query over the stored tables registered as
 views under their names (``sensor_records``, ``line_records``,
 ``meter_rows``, ``socket_lines``). ``MESSAGES`` is the shared statement of
 what a message is: each distinct record whose value is exactly one JSON
-object gives one message, an array of objects one per element, anything
-else none.
+object gives one message, an array one per object in it, anything else
+none.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ msgs AS (
     SELECT topic, "partition", "offset", ts, msg_index, els[msg_index + 1] AS msg
     FROM (
         SELECT *, unnest(range(len(els))) AS msg_index FROM arrays
-        WHERE len(els) > 0 AND list_bool_and(list_transform(els, lambda x: json_type(x) = 'OBJECT'))
     )
+    WHERE json_type(els[msg_index + 1]) = 'OBJECT'
 ),
 m AS (
     SELECT *,
