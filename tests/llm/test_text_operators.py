@@ -43,6 +43,17 @@ def test_encoding_and_decoding_equal_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_frequent_words_are_merged_once_however_many_others_come_between(monkeypatch):
+    text = definition("word_bpe_49k.json")
+    library, codec, merged = Tokenizer.from_str(text), bpe.WordCodec(text, limit=3), []
+    merge = codec.merge
+    monkeypatch.setattr(codec, "merge", lambda words: merged.extend(words) or merge(words))
+    texts = [f"Copper, co\u0301pper \u03a9mega meadow{chr(97 + i)}x" for i in range(20)]
+    for own in texts:
+        assert np.frombuffer(next(codec.encode([own])), "<u4").tolist() == library.encode(own, add_special_tokens=False).ids
+    assert merged.count("copper") == 1
+
+
 def test_packing_keeps_every_token_once(spark):
     text = definition("byte_bpe_50k.json")
     library = Tokenizer.from_str(text)
