@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Any character with the Unicode White_Space property (space, tab, no-break
 # space, line and paragraph separators, ...).
 WHITE_SPACE = r"\p{IsWhite_Space}"
+WHITE_SPACE_CHARACTERS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 NUMBER = r"-?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 
@@ -18,7 +21,7 @@ def strip_white_space(text: Column) -> Column:
 
 def trim_white_space(text: Column) -> Column:
     """Trim Unicode white space from both ends."""
-    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE_CHARACTERS))
 
 
 def key_pattern(key: str) -> str:

@@ -7,6 +7,7 @@ complete JSON message. The feeds of all metrics can be joined back into hours.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,11 @@ from sensorlake.sources.tables import read_meter_csv
 
 FEED_SCHEMA = "value string, customer_id string, metric string"
 
+# On a local disk, feeds are written without a checksum file beside each file. Without its native
+# library Hadoop starts four processes to set the permissions of the two, else one, which takes
+# longer than writing a small feed. Other file systems are unaffected.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # Metric and column of the readings of each meter topic.
 METER_FEEDS = {"power": ("Power", "kw"), "temperature_f": ("Temperature", "temperature"), "humidity_pct": ("Humidity", "humidity")}
 
@@ -28,17 +34,22 @@ def write_feed(messages: DataFrame, path: str) -> None:
 
     Partitions present in ``messages`` are replaced and others are left
     alone, so writing the same rows again gives the same feed. Rows are gathered by
-    folder first, which leaves one file in most; Spark splits the largest folders
-    over several tasks by their size.
+    customer first, which leaves one file in most folders; Spark splits the largest
+    customers over several tasks by their size. A new feed has nothing to replace, so
+    its customers' folders are moved into place whole, not one partition after another.
     """
-    (
+    writer = (
         messages.select("message", "customer_id", "metric")
-        .hint("rebalance", "customer_id", "metric")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("customer_id", "metric")
-        .text(path)
+        .hint("rebalance", "customer_id")
+        .write.partitionBy("customer_id", "metric")
+        .options(**PLAIN_LOCAL_FILES)
     )
+    try:
+        writer.mode("error").text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import re
 
+from pyspark.sql import functions as F
+
 import model
 from helpers import assert_same
 from sensorlake.operators import meter
@@ -145,6 +147,33 @@ def test_feed_written_per_customer_and_metric_reads_back(spark, folder, tmp_path
     assert invalid == sum(1 for r in _rows(folder) if not _valid(r))
 
 
+def test_feed_has_one_file_per_folder_and_replaces_only_given_partitions(spark, tmp_path):
+    from sensorlake.operators.feeds import read_feed, write_feed
+
+    def write(*rows):
+        write_feed(spark.createDataFrame([('{"made up": %d}' % n, c, m) for n, c, m in rows], "message string, customer_id string, metric string"), str(tmp_path / "feed"))
+        return {(r.message, r.customer_id, r.metric) for r in read_feed(spark, str(tmp_path / "feed")).collect()}
+
+    write((1, "a", "Power"), (2, "a", "Humidity"), (3, "b", "Power"))
+    files = [p for p in (tmp_path / "feed").rglob("*") if p.is_file() and "_SUCCESS" not in p.name]
+    assert sorted(str(p.parent.relative_to(tmp_path / "feed")) for p in files) == [
+        "customer_id=a/metric=Humidity", "customer_id=a/metric=Power", "customer_id=b/metric=Power"
+    ]
+    assert write((4, "a", "Power"), (5, "c", "Power")) == {
+        ('{"made up": 4}', "a", "Power"), ('{"made up": 2}', "a", "Humidity"), ('{"made up": 3}', "b", "Power"), ('{"made up": 5}', "c", "Power")
+    }
+
+
+def test_trims_every_white_space_character(spark):
+    from sensorlake.functions.text import WHITE_SPACE, trim_white_space
+
+    text = spark.range(1, 0x3100).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    around = F.concat("c", "c", F.lit("a"), "c", F.lit("b"), "c")
+    expected = F.regexp_replace(around, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    assert text.filter(trim_white_space(around) != expected).count() == 0
+    assert text.filter(trim_white_space(F.col("c")) == "").count() == 25
+
+
 def test_convert_meter_csv_writes_feed_and_rejects(spark, folder, tmp_path):
     from sensorlake.operators.feeds import convert_meter_csv, read_feed
 
