op8_top_scores: run all phases of the vector search in one pass

Symptom: The search used 2309 CPU seconds per GB, about half in the JVM and half in Python.
Evidence: The second pass used the first one's cutoffs in several places, and Spark compared all blocks again for each: 7 MapInArrow and 113 Exchange nodes in the plans, 327 MB shuffled for 0.02 GB of vectors.
Fix: Each pair of blocks now goes through all three phases at once, many queries at a time, and the best of all blocks are merged; blocks are built once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 488 -> 220 s, shuffle 0.54 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.23 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 67 MB; at 6 GB of input CPU 11322 -> 1726 s, shuffle 36.45 -> 5.33 GB, spill 2.68 -> 0.65 GB, read 8.42 -> 2.29 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 449 -> 197 s, shuffle 0.42 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.20 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 135 -> 67 MB.

@@ -1,14 +1,18 @@
 """Exact search for the vectors of the greatest inner product, by a three-phase uniform threshold.
 
 A score is the sum of the scores of slices of the components, each with a list of
-its own. First every slice's best entries are gathered; the k-th best full score
-among them is a safe cutoff. Then each slice gives the entries that reach its equal
-share of the cutoff: whatever reaches the share in no slice can't reach the cutoff.
-Last, the scores still missing for these entries are resolved and the best k kept.
+its own. Blocks of queries meet blocks of rows, and each pair of blocks goes through
+all phases at once. First every slice's best entries are gathered; the k-th best full
+score among them is a safe cutoff. Then each slice gives the entries that reach its
+equal share of the cutoff: whatever reaches the share in no slice can't reach the
+cutoff. Last, the scores still missing for these entries are resolved and the best k
+kept. The best of all blocks are among those of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from sensorlake.llm.blocks import in_blocks, numbers, spread, usable, vectors
 
 SLICES = 2
+STRIP = 128  # queries whose scores are held at once
 
 
 def whole_numbers(vector: Column, steps: int = 256) -> Column:
@@ -23,39 +28,42 @@ def whole_numbers(vector: Column, steps: int = 256) -> Column:
     return F.when(usable(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("double")))
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k greatest scores, ties to the smaller id."""
-    if len(scores) > k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        near = np.flatnonzero(scores >= least)
-    else:
-        near = np.arange(len(scores))
-    return near[np.lexsort((ids[near], -scores[near]))[:k]]
+def best_of(queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of each query's k greatest scores, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, queries))
+    queries = queries[order]
+    return order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+
 
+def search_slices(slices: list[np.ndarray], others: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query's place, row's place and score of each query's best k rows.
 
-def search_pair(queries: pa.Scalar, rows: pa.Scalar, k: int, known: bool) -> tuple[list, list, list]:
-    """Query, id and score of a pair of blocks' entries: each slice's best k, or those that the queries' cutoffs leave."""
+    ``slices`` have a line for each query and a column for each row; ``others`` is false
+    where a row has the query's own id.
+    """
+    most = min(k + 1, len(ids))  # one more than k, as the query itself is often among them
+    first = np.sort(np.concatenate([np.argpartition(x, -most, axis=1)[:, -most:] for x in slices], axis=1), axis=1)
+    known = np.where(np.take_along_axis(others, first, axis=1), sum(np.take_along_axis(x, first, axis=1) for x in slices), -np.inf)
+    known[:, 1:][first[:, 1:] == first[:, :-1]] = -np.inf  # in the lists of both slices
+    cutoffs = np.sort(known, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(known), -np.inf)
+    query, row = np.nonzero(np.any([x >= cutoffs[:, None] / SLICES for x in slices], axis=0) & others)
+    scores = sum(x[query, row] for x in slices)
+    near = np.flatnonzero(scores >= cutoffs[query])
+    best = near[best_of(query[near], scores[near], ids[row[near]], k)]
+    return query[best], row[best], scores[best]
+
+
+def search_pair(queries: pa.Scalar, rows: pa.Scalar, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query, id and score of each query's best k rows in a pair of blocks."""
     ids, own = numbers(rows, "id"), numbers(queries, "id")
-    parts = zip(np.array_split(vectors(queries, "vector"), SLICES, axis=1), np.array_split(vectors(rows, "vector"), SLICES, axis=1))
-    slices = [a @ b.T for a, b in parts]
-    cutoffs = numbers(queries, "cutoff") if known else np.zeros(len(own))
-    found: tuple[list, list, list] = ([], [], [])
-    for i, query in enumerate(own):
-        others = ids != query
-        if known:
-            near = np.flatnonzero(np.any([x[i] >= cutoffs[i] / SLICES for x in slices], axis=0) & others)
-        else:
-            there = np.flatnonzero(others)
-            near = np.unique(np.concatenate([there[best_of(x[i][there], ids[there], k)] for x in slices]))
-        scores = sum(x[i][near] for x in slices)
-        best = best_of(scores, ids[near], k)
-        found[0].append(np.full(len(best), query))
-        found[1].append(ids[near][best])
-        found[2].append(scores[best])
-    return found
-
-
-def meet(queries: DataFrame, rows: DataFrame, k: int, known: bool) -> DataFrame:
+    asked, held = (np.array_split(vectors(x, "vector"), SLICES, axis=1) for x in (queries, rows))
+    for start in range(0, len(own), STRIP):
+        strip = slice(start, start + STRIP)
+        query, row, score = search_slices([a[strip] @ b.T for a, b in zip(asked, held)], ids != own[strip, None], ids, k)
+        yield own[strip][query], ids[row], score
+
+
+def meet(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     keys = queries.select("length", F.col("block").alias("q")).join(rows.select("length", F.col("block").alias("r")), "length")
     pairs = keys.join(queries.select("length", F.col("block").alias("q"), F.col("rows").alias("queries")), ["length", "q"]).join(
         rows.select("length", F.col("block").alias("r"), "rows"), ["length", "r"]
@@ -64,7 +72,7 @@ def meet(queries: DataFrame, rows: DataFrame, k: int, known: bool) -> DataFrame:
     def run(batches):
         for batch in batches:
             for a, b in zip(batch.column(0), batch.column(1)):
-                query, found, score = (np.concatenate(x) for x in search_pair(a, b, k, known))
+                query, found, score = (np.concatenate(x) for x in zip(*search_pair(a, b, k)))
                 yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(found, pa.int64()), pa.array(score, pa.float64())], names=["query_id", "id", "score"])
 
     return spread(pairs.select("queries", "rows"), keys).mapInArrow(run, "query_id bigint, id bigint, score double")
@@ -86,9 +94,6 @@ def search(queries: DataFrame, rows: DataFrame, k: int = 5, key: str = "vec_id",
     rows, queries = (
         x.where(usable(F.col(vector))).select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("length")) for x in (rows, queries)
     )
-    row_blocks = in_blocks(rows, ["length"], "id", size).persist()
-    first = meet(in_blocks(queries, ["length"], "id", size // 2), row_blocks, k, known=False)
-    cutoffs = top_scores(first, k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(float("-inf")).alias("cutoff"))
-    limited = queries.join(cutoffs.withColumnRenamed("query_id", "id"), "id")
-    found = top_scores(meet(in_blocks(limited, ["length"], "id", size // 2), row_blocks, k, known=True), k)
+    query_blocks, row_blocks = (in_blocks(x, ["length"], "id", n).persist() for x, n in ((queries, size // 2), (rows, size)))
+    found = top_scores(meet(query_blocks, row_blocks, k), k)
     return found.select("query_id", "rank", F.col("id").alias(key), F.col("score").cast("bigint").alias("score"))

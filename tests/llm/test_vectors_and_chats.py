@@ -46,6 +46,26 @@ def test_search_equals_brute_force(spark):
     assert list(map(tuple, found)) == expected
 
 
+def test_search_compares_each_pair_of_blocks_once(spark):
+    rows = embeddings(spark, vectors()).select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    found = vector_search.search(rows.where("vec_id % 10 = 0"), rows, k=5, size=32)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_search_with_repeated_ids_equal_scores_and_few_rows(spark):
+    held = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0, -1.0]), (3, [-1.0, 3.0]), (4, [-9.0, -9.0]), (4, [-9.0, -9.0]), (5, None), (6, [7.0]), (7, [2.0, 0.0, 0.0]), (8, [0.0, 1.0, 0.0])]
+    rows = spark.createDataFrame(held, "vec_id bigint, vector array<double>")
+    for k, size in ((1, 2), (3, 2), (3, 2048), (20, 2048)):
+        expected = []
+        for query in range(1, 9):
+            scores = [
+                (-int(np.dot(a, b)), other) for own, a in held if own == query and a for other, b in held if other != query and b and len(a) == len(b)
+            ]
+            expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
+        found = vector_search.search(rows, rows, k=k, size=size).orderBy("query_id", "rank").collect()
+        assert list(map(tuple, found)) == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([*((i, i + 1) for i in range(50)), (70, 60), (80, 80)], "a bigint, b bigint")
     assert {(r.id, r.component) for r in components(edges).collect()} == {*((i, 0) for i in range(1, 51)), (70, 60)}
