op3_link_embeddings: build cover trees in less time

Symptom: Linking embeddings used 1766 CPU seconds per GB, most of them in Python.
Evidence: Python took 1411 seconds per GB. Building the trees was the larger part: every new centre measured its distance to all vectors of the block, and levels that hardly differed were each compared in full.
Fix: A tree is now built from one matrix of distances, and levels without at least twice the nodes of the one above are left out. A block that meets itself has one tree, and links are followed only between vectors that have any.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 290 -> 298 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7066 -> 4230 s, shuffle 23.24 -> 23.24 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 322 -> 274 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -27,43 +27,51 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Levels from the root to the leaves: each node's centre, its parent's place in the level above, its covering radius.
 
-    ``points`` have length 1. A centre stays one at all lower levels.
+    ``points`` have length 1. A centre stays one at all lower levels. A level is left
+    out unless it has twice as many nodes as the one above: it would tell little more.
     """
     everyone = np.arange(len(points))
+    apart = distances(points, points)
+    np.fill_diagonal(apart, 0)
     centres, at = np.zeros(1, np.int64), np.zeros(len(points), np.int64)
-    levels, radius = [(centres, np.zeros(1, np.int64), distances(points, points[:1]).max(initial=0.0, keepdims=True).ravel())], 1.0
-    while radius > SMALLEST / 2:
-        above, place = at.copy(), {int(x): i for i, x in enumerate(centres)}
-        parents = list(range(len(centres)))
-        apart = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", points, points[centres[at]]), 0))
-        new = list(centres)
-        while (apart > radius).any():
-            centre = int(np.argmax(apart > radius))
-            near = np.sqrt(np.maximum(2 - 2 * (points @ points[centre]), 0))
-            own = (above == above[centre]) & (near < apart)
-            own[centre] = True
-            apart[own], at[own] = np.where(everyone[own] == centre, 0, near[own]), len(new)
-            place[centre] = len(new)
-            parents.append(above[centre])
-            new.append(centre)
-        centres = np.array(new)
-        cover = np.zeros(len(centres))
-        np.maximum.at(cover, at, apart)
-        levels.append((centres, np.array(parents), cover))
+    levels, above, radius = [(centres, np.zeros(1, np.int64), apart[:1].max(axis=1))], at, 1.0
+    while radius > SMALLEST / 2 and 2 * len(levels[-1][0]) <= len(points):
+        own = apart[everyone, centres[at]]
+        far, new = own > radius, []
+        for point in np.flatnonzero(far):
+            if far[point]:
+                new.append(point)
+                far &= (apart[point] > radius) | (at != at[point])
+        if new:
+            near = apart[:, new]
+            near[at[:, None] != at[new]] = np.inf
+            nearest = near.argmin(axis=1)
+            at = np.where(near[everyone, nearest] < own, len(centres) + nearest, at)
+            centres = np.concatenate([centres, new])
+        if len(centres) >= 2 * len(levels[-1][0]):
+            cover = np.zeros(len(centres))
+            np.maximum.at(cover, at, apart[everyone, centres[at]])
+            levels.append((centres, above[centres], cover))
+            above = at
         radius /= 2
-    return [*levels, (everyone, at, np.zeros(len(points)))]
+    return [*levels, (everyone, above, np.zeros(len(points)))]
 
 
 def linked(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
     """Which vectors of length 1 in ``a`` have a cosine of ``least`` or more with which in ``b``."""
     farthest = np.sqrt(2 - 2 * least) + SLACK
     alive = np.ones((1, 1), bool)
-    trees = cover_tree(a), cover_tree(b)
-    for (own, up, reach), (other, up_other, reach_other) in zip(*trees):
+    tree = cover_tree(a)
+    trees = [tree, tree if b is a else cover_tree(b)]
+    height = max(map(len, trees))
+    # The lower tree waits at its root, so that both reach their leaves together.
+    *nodes, leaves = zip(*([x[0]] * (height - len(x)) + x for x in trees))
+    for (own, up, reach), (other, up_other, reach_other) in nodes:
         alive = alive[np.ix_(up, up_other)]
         rows, columns = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
         near = distances(a[own[rows]], b[other[columns]]) <= farthest + reach[rows, None] + reach_other[columns] + SLACK
         alive[np.ix_(rows, columns)] &= near
+    alive = alive[np.ix_(leaves[0][1], leaves[1][1])]
     rows, columns = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
     alive[np.ix_(rows, columns)] &= a[rows] @ b[columns].T >= least
     return alive
@@ -72,22 +80,24 @@ def linked(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
 def roots(links: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least id that each row and each column reaches over the links; its own id without any."""
     own, other, most = own.copy(), other.copy(), np.iinfo(np.int64).max
+    rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
+    links = links[np.ix_(rows, columns)]
     while True:
-        from_other = np.minimum(own, np.where(links, other, most).min(axis=1, initial=most))
-        from_own = np.minimum(other, np.where(links, from_other[:, None], most).min(axis=0, initial=most))
-        if (from_other == own).all() and (from_own == other).all():
+        from_other = np.minimum(own[rows], np.where(links, other[columns], most).min(axis=1, initial=most))
+        from_own = np.minimum(other[columns], np.where(links, from_other[:, None], most).min(axis=0, initial=most))
+        if (from_other == own[rows]).all() and (from_own == other[columns]).all():
             return own, other
-        own, other = from_other, from_own
+        own[rows], other[columns] = from_other, from_own
 
 
 def compare(batches, least: float):
     """For each pair of blocks: the vectors with links, how many, and the least id that they reach."""
     for batch in batches:
         for same, a, b in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            sides = [vectors(x, "vector") for x in (a, b)]
+            sides = [vectors(x, "vector") for x in ((a,) if same else (a, b))]
             sides = [x / np.linalg.norm(x, axis=1, keepdims=True) for x in sides]
             own, other = numbers(a, "id"), numbers(b, "id")
-            links = linked(*sides, least)
+            links = linked(sides[0], sides[-1], least)
             if same:
                 np.fill_diagonal(links, False)
             n = links.sum(axis=1), links.sum(axis=0)

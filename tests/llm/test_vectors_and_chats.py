@@ -1,5 +1,6 @@
 """Vector search, embedding links and chat formatting on small rows. All vectors and turns are made up for the tests."""
 
+import itertools
 import math
 
 import numpy as np
@@ -34,6 +35,24 @@ def test_links_equal_brute_force(spark):
     assert [r.component_id for r in rows] == [*least, *range(900, 906)]
 
 
+def test_links_between_trees_of_different_heights():
+    found = vectors() / np.linalg.norm(vectors(), axis=1, keepdims=True)
+    blocks = [found, found[60:], found[80:100], found[:1], np.repeat(found[3:5], 9, axis=0)]
+    for a, b in itertools.product(blocks, blocks):
+        assert (embedding_dedup.linked(a, b, 0.98) == (a @ b.T >= 0.98)).all()
+
+
+def test_each_level_of_a_cover_tree_has_twice_the_nodes_of_the_one_above():
+    points = vectors() / np.linalg.norm(vectors(), axis=1, keepdims=True)
+    levels = embedding_dedup.cover_tree(points)
+    assert len(levels) > 2
+    assert all(len(below[0]) >= 2 * len(above[0]) for above, below in itertools.pairwise(levels[:-1]))
+    at = np.arange(120)
+    for (above, _, reach), (_, parents, _) in reversed(list(itertools.pairwise(levels))):
+        at = parents[at]
+        assert (np.linalg.norm(points - points[above[at]], axis=1) <= reach[at] + 1e-7).all()
+
+
 def test_search_equals_brute_force(spark):
     whole = np.floor(vectors() * 256)
     rows = embeddings(spark, vectors()).where("vec_id <> 905").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
