patient_contacts: send messages to 8 cells instead of 27, and decode them once

Symptom: Finding contacts shuffled 173 MB for 0.04 GB of input.
Evidence: 148 MB of it were copies of messages: each went to all 27 cells around its own, and every contact was found from both sides. The messages were also decoded twice, as Spark filtered the two sides of the join differently.
Fix: Only the earlier message of a contact is copied, and only to the cells that the later one can lie in; cells are twice as wide as the greatest distance. Both sides of the join read the same decoded messages, and the join holds the side without copies.
Effect: at 1 GB of input CPU 679 -> 412 s, shuffle 2.85 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.31 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 237 -> 239 MB; at 6 GB of input CPU 2951 -> 1297 s, shuffle 18.23 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.89 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 306 -> 235 MB; with hot keys, at 1 GB of input CPU 636 -> 382 s, shuffle 2.85 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.31 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 237 -> 239 MB.

@@ -1,8 +1,10 @@
 """Which patients were near each other at about the same time.
 
-Messages are put into cells as long as the greatest distance and time of a contact, so a
-contact lies in the same cell or in neighbouring ones and is found by an equality
-join. Pairs are counted per pair of patients before they are shuffled.
+Messages are put into cells of time and place, and contacts are found by an equality join:
+the earlier message of a contact goes to every cell that its later one can lie in. Cells
+are as long as the greatest time between the two and twice as wide as their greatest
+distance, so these are two cells at most along each axis. Pairs are counted per pair
+of patients before they are shuffled.
 """
 
 from __future__ import annotations
@@ -25,20 +27,31 @@ def patient_contacts(records: DataFrame, topic: str = "patients", metres: float
     """
     place = {x: data_reading(x) for x in ("latitude", "longitude")}
     read = messages(records, topic, patient=field_text("msg", "$.guid"), time=event_time("msg"), **place)
-    seen = read.select("patient", "time", "latitude", "longitude").dropna().distinct()
-    # A little longer than the limits, so that rounding never puts a contact two cells apart.
-    width, micros = metres / METRES_PER_DEGREE * 1.001, int(minutes * 60_000_000)
-    cells = {"t": F.floor(F.unix_micros("time") / (micros + 1)), "y": F.floor(F.col("latitude") / width), "x": F.floor(F.col("longitude") / width)}
-    own = seen.select("*", *(cell.alias(name) for name, cell in cells.items()))
-    near = own.toDF(*(f"other_{x}" if x not in cells else x for x in own.columns))
-    for name in cells:
-        near = near.withColumn(name, F.explode(F.array(*(F.col(name) + step for step in (-1, 0, 1)))))
+    places = ["patient", "time", "latitude", "longitude"]
+    seen = read.select(places).where(" and ".join(f"{x} is not null" for x in places)).distinct()
+    # A little farther than the limit, so that rounding never leaves a contact's cell out.
+    reach, micros = metres / METRES_PER_DEGREE * 1.001, int(minutes * 60_000_000)
+    # Each axis with how far contacts lie before and after a message, and the length of a cell.
+    axes = {
+        "t": (F.unix_micros("time"), 0, micros, micros + 1),
+        "y": (F.col("latitude"), reach, reach, 2 * reach),
+        "x": (F.col("longitude"), reach, reach, 2 * reach),
+    }
+    # No cell is null, and coalesce says so. Else Spark adds a filter to this side of the join only and decodes all messages once more for the other.
+    own = seen.select("*", *(F.coalesce(F.floor(at / length), F.lit(0)).alias(name) for name, (at, _, _, length) in axes.items()))
+    near = seen
+    for name, (at, before, after, length) in axes.items():
+        cell, first, last = (F.floor(x / length) for x in (at, at - before, at + after))
+        near = near.withColumn(name, F.explode(F.array(cell, F.nullif(first, cell), F.nullif(last, cell))))  # the join drops nulls
+    near = near.toDF(*(x if x in axes else f"other_{x}" for x in near.columns))
     apart = METRES_PER_DEGREE * F.sqrt((F.col("latitude") - F.col("other_latitude")) ** 2 + (F.col("longitude") - F.col("other_longitude")) ** 2)
-    pairs = own.join(near, list(cells)).where("patient < other_patient").withColumn("apart", apart)
-    pairs = pairs.where((F.col("apart") <= metres) & (F.abs(F.unix_micros("time") - F.unix_micros("other_time")) <= micros))
-    return pairs.groupBy(F.col("patient").alias("patient_a"), F.col("other_patient").alias("patient_b")).agg(
+    later = F.unix_micros("time") - F.unix_micros("other_time")
+    once = (later > 0) | ((later == 0) & (F.col("other_patient") < F.col("patient")))
+    pairs = near.join(own, list(axes)).where((later <= micros) & once & (F.col("patient") != F.col("other_patient")))
+    pairs = pairs.withColumn("apart", apart).where(F.col("apart") <= metres)
+    return pairs.groupBy(F.least("patient", "other_patient").alias("patient_a"), F.greatest("patient", "other_patient").alias("patient_b")).agg(
         F.count("*").alias("contacts"),
-        F.min(F.least("time", "other_time")).alias("first_time"),
-        F.max(F.greatest("time", "other_time")).alias("last_time"),
+        F.min("other_time").alias("first_time"),
+        F.max("time").alias("last_time"),
         F.min("apart").alias("min_metres"),
     )

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import itertools
+import json
 import math
+import random
 from collections import defaultdict
 
 import model
 from helpers import assert_same
+from sensorlake.operators import contacts
 from sensorlake.plans import meter_queries, sensor_queries
 
 
@@ -58,20 +61,45 @@ def test_load_forecast_looks_only_back_and_beats_repetition(spark, folder):
     assert not found and known and error < 0.9 * repeated
 
 
-def test_patient_contacts_equal_brute_force(spark, folder):
-    seen = set()
-    for r in model.messages(model.load(folder, "sensor_records"), ["patients"]):
-        row = model.text(r["msg"].get("guid")), model.parse_time(model.event_time_text(r["msg"])), model.reading(r["msg"], "latitude"), model.reading(r["msg"], "longitude")
-        if None not in row:
-            seen.add(row)
+def contacts_between(seen):
     pairs, by_time = defaultdict(list), sorted(seen, key=lambda x: x[1])
     for i, a in enumerate(by_time):
         for b in itertools.takewhile(lambda x: x[1] - a[1] <= dt.timedelta(minutes=15), by_time[i + 1 :]):
             metres = 111_300 * math.hypot(a[2] - b[2], a[3] - b[3])
             if a[0] != b[0] and metres <= 200:
                 pairs[tuple(sorted((a[0], b[0])))].append((a[1], b[1], metres))
-    expected = [
+    return [
         {"patient_a": a, "patient_b": b, "contacts": len(x), "first_time": min(y[0] for y in x), "last_time": max(y[1] for y in x), "min_metres": min(y[2] for y in x)}
         for (a, b), x in pairs.items()
     ]
-    assert_same(sensor_queries.patient_contacts(spark, folder), expected)
+
+
+def test_patient_contacts_equal_brute_force(spark, folder):
+    seen = set()
+    for r in model.messages(model.load(folder, "sensor_records"), ["patients"]):
+        row = model.text(r["msg"].get("guid")), model.parse_time(model.event_time_text(r["msg"])), model.reading(r["msg"], "latitude"), model.reading(r["msg"], "longitude")
+        if None not in row:
+            seen.add(row)
+    assert_same(sensor_queries.patient_contacts(spark, folder), contacts_between(seen))
+
+
+def test_patient_contacts_across_cells_and_at_equal_times(spark):
+    """Made-up messages, close together, sent twice, or with coordinates that no place on earth has."""
+    rng, start = random.Random(5), dt.datetime(2024, 5, 1, 23, 30)
+    seen = {(f"p{rng.randrange(9)}", start + dt.timedelta(minutes=rng.randrange(60)), 51.5 + rng.uniform(-0.004, 0.004), rng.uniform(-0.004, 0.004)) for _ in range(400)}
+    seen |= {(patient, start, at, -at) for patient in ("p1", "p2", "p3") for at in (0.0, 1e13, -1e300)}
+    texts = [json.dumps({"guid": p, "eventTime": f"{t:%Y-%m-%dT%H:%M:%S}", "payload": {"data": {"latitude": y, "longitude": x}}}) for p, t, y, x in seen]
+    texts += [*texts[:50], '{"guid": "p1"}', "[]"]
+    rows = [(None, text.encode(), "patients", 0, i, start, 0) for i, text in enumerate(texts)]
+    records = spark.createDataFrame([*rows, *rows[:9]], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    assert_same(contacts.patient_contacts(records), contacts_between(seen))
+
+
+def test_patient_contacts_decode_messages_once(spark, folder):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the adaptive plan shows reuse only after it has run
+    try:
+        plan = sensor_queries.patient_contacts(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
